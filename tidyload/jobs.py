@@ -25,6 +25,10 @@ from tidyload.functions import (
 from tidyload.operators import changes, cleaning, integrity, ordering, reports
 from tidyload.plans import appointments as appt
 from tidyload.plans.validation import validation_report as _validation_report
+from tidyload.plans import loading
+from tidyload.sinks.csv import read_csv_lines, write_csv_snapshot
+from tidyload.sinks.folders import run_folder
+from tidyload.sources import xlsx
 from tidyload.sources.tables import read_table, spread
 
 DEFAULT_START = dt.date(2025, 10, 21)
@@ -48,6 +52,30 @@ def doctors_table(spark: SparkSession, tables: str) -> DataFrame:
     return appt.clean_doctors(doctor_rows(spark, tables), appointments_table(spark, tables))
 
 
+def workbook_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The workbook files table, spread so that several workbooks decode in parallel."""
+    return spread(read_table(spark, tables, "sheet_files"))
+
+
+# -- workbooks ---------------------------------------------------------------------
+
+
+def xlsx_scan(spark: SparkSession, tables: str) -> DataFrame:
+    return xlsx.xlsx_scan(workbook_files(spark, tables))
+
+
+def normalize_headers(spark: SparkSession, tables: str) -> DataFrame:
+    return xlsx.workbook_headers(workbook_files(spark, tables))
+
+
+def extract_booking_sheets(spark: SparkSession, tables: str) -> DataFrame:
+    return appt.extract_booking_sheets(workbook_files(spark, tables))
+
+
+def extract_doctor_sheets(spark: SparkSession, tables: str) -> DataFrame:
+    return appt.extract_doctor_sheets(workbook_files(spark, tables))
+
+
 # -- clean tables ------------------------------------------------------------------
 
 
@@ -339,3 +367,34 @@ def doctor_load_changes(spark: SparkSession, tables: str) -> DataFrame:
     return changes.load_changes(
         doctors_table(spark, tables), read_table(spark, tables, "loaded_doctors"), "doctor_id", ["name", "specialty"]
     )
+
+
+# -- jobs that write ---------------------------------------------------------------
+
+
+def run_etl(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole batch job into a new namespace and snapshot folder of its own."""
+    folder = run_folder(spark, "run_etl")
+    namespace = f"tidyload_{folder.rsplit('-', 1)[-1]}"
+    return loading.run_etl(
+        spark, workbook_files(spark, tables), namespace, f"{folder}/snapshots", location=f"{folder}/warehouse"
+    )
+
+
+def snapshot_appointments_csv(spark: SparkSession, tables: str) -> DataFrame:
+    path = f"{run_folder(spark, 'snapshot')}/appointments"
+    write_csv_snapshot(appointments_table(spark, tables), path, list(loading.APPOINTMENT_ORDER))
+    return read_csv_lines(spark, path, [f.name for f in appt.APPOINTMENTS_SCHEMA.fields])
+
+
+def snapshot_doctors_csv(spark: SparkSession, tables: str) -> DataFrame:
+    path = f"{run_folder(spark, 'snapshot')}/doctors"
+    write_csv_snapshot(doctors_table(spark, tables), path, list(loading.DOCTOR_ORDER))
+    return read_csv_lines(spark, path, [f.name for f in appt.DOCTORS_SCHEMA.fields])
+
+
+def export_confirmed_by_doctor_csv(spark: SparkSession, tables: str) -> DataFrame:
+    path = f"{run_folder(spark, 'export')}/confirmed_by_doctor"
+    report = confirmed_by_doctor(spark, tables)
+    write_csv_snapshot(report, path, [F.col("confirmed_appointments").desc(), F.col("doctor_id").asc()])
+    return read_csv_lines(spark, path, ["doctor_id", "name", "confirmed_appointments"])

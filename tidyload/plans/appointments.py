@@ -62,6 +62,11 @@ PLACEHOLDER = {"name": "Unknown", "specialty": "Unknown"}
 BOOKING_HEADER_TOKEN = "booking"
 DOCTOR_HEADER_TOKEN = "doctor_id"
 BOOKING_FIELDS = ("booking_id", "patient_id", "doctor_id", "booking_date", "status")
+# Columns of the raw sheets as extracted from workbooks (after header normalisation).
+BOOKING_SHEET_COLUMNS = (*BOOKING_FIELDS, "channel", "notes")
+DOCTOR_SHEET_COLUMNS = ("doctor_id", "name", "specialty", "office")
+BOOKING_FILES = "/appointments_"
+DOCTOR_FILES = "/doctors_"
 PARSED_FIELDS = ("booking_id", "patient_id", "doctor_id", "booking_ts", "status")
 
 
@@ -282,3 +287,19 @@ def versions_per_booking(raw: DataFrame, vocabulary: Mapping[str, str] | None =
         F.count(F.lit(1)).alias("rows"),
     )
     return grouped.where(F.col("versions") >= 2)
+
+
+def extract_booking_sheets(files: DataFrame) -> DataFrame:
+    """Raw appointment rows from every appointment workbook, repeated headers removed."""
+    from tidyload.sources.xlsx import files_matching, sheet_rows
+
+    rows = sheet_rows(files_matching(files, BOOKING_FILES), BOOKING_SHEET_COLUMNS)
+    return drop_booking_headers(rows)
+
+
+def extract_doctor_sheets(files: DataFrame) -> DataFrame:
+    """Raw doctor rows from every doctor workbook, exact repeated headers removed."""
+    from tidyload.sources.xlsx import files_matching, sheet_rows
+
+    rows = sheet_rows(files_matching(files, DOCTOR_FILES), DOCTOR_SHEET_COLUMNS)
+    return drop_doctor_headers(rows)
