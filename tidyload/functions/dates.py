@@ -76,6 +76,15 @@ DATE_PATTERNS: tuple[DatePattern, ...] = (
 DAY_FIRST_PATTERN = DatePattern("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", ("/", (2, 1, 0)))
 
 
+def bound_moment(moment: Column) -> Column:
+    """Null for moments whose day lies outside 1677-09-22..2262-04-11.
+
+    Apply it to an already computed column (an earlier projection) so the moment is not
+    rebuilt for each comparison.
+    """
+    return F.when(_in_range(moment), moment)
+
+
 def _in_range(moment: Column) -> Column:
     day = moment.cast("date")
     return day.between(F.lit(MIN_DAY), F.lit(MAX_DAY))

@@ -32,6 +32,7 @@ def _is_whole(s: Column) -> Column:
     return (significant == "") | (scale <= 0)
 
 
+_PLAIN = r"^[+-]?[0-9]{1,18}$"
 _SIMPLE = r"^[+-]?[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?$"
 # Texts whose fraction could be rounded away by decimal(38,18): a negative exponent or
 # more than 18 fraction digits. Only these take the exact digit-by-digit wholeness test.
@@ -49,16 +50,20 @@ def coerce_integer(col: Column | str, on_lossy: str = "null", strip: bool = True
     s = strip_text(c) if strip else c
     if on_lossy not in ("null", "error"):
         raise ValueError(f"on_lossy must be 'null' or 'error', not {on_lossy!r}")
+    # Fast path: plain digits that always fit 64 bits need no decimal arithmetic.
+    plain = s.rlike(_PLAIN)
     d = F.when(s.rlike(_SIMPLE) & s.rlike("[0-9]"), s.try_cast("decimal(38,18)"))
     whole = F.when(s.rlike(_ROUNDING_RISK), _is_whole(s)).otherwise(d == F.floor(d))
     value = d.try_cast("long")
     if on_lossy == "error":
-        return (
+        general = (
             F.when(d.isNotNull() & ~whole, F.raise_error(F.concat(F.lit("not a whole number: "), s)))
             .when(d.isNotNull(), value)
             .cast("long")
         )
-    return F.when(whole, value)
+    else:
+        general = F.when(whole, value)
+    return F.when(plain, s.cast("long")).otherwise(general)
 
 
 def to_int32(col: Column | str) -> Column:

@@ -52,6 +52,16 @@ def doctors_table(spark: SparkSession, tables: str) -> DataFrame:
     return appt.clean_doctors(doctor_rows(spark, tables), appointments_table(spark, tables))
 
 
+def sheet_doctors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned doctor sheet without placeholders; reports fill missing doctors with
+    the placeholder values instead of building the repaired dimension first, so the
+    appointments are computed once per report."""
+    return appt.sheet_doctors(doctor_rows(spark, tables))
+
+
+FILL = appt.PLACEHOLDER
+
+
 def workbook_files(spark: SparkSession, tables: str) -> DataFrame:
     """The workbook files table, spread so that several workbooks decode in parallel."""
     return spread(read_table(spark, tables, "sheet_files"))
@@ -215,7 +225,9 @@ def dedup_keep_earliest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def join_dimension(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.join_dimension(appointments_table(spark, tables), doctors_table(spark, tables), "doctor_id")
+    return reports.attach_dimension(
+        appointments_table(spark, tables), sheet_doctors(spark, tables), "doctor_id", ["name", "specialty"], FILL
+    )
 
 
 def filter_equals(spark: SparkSession, tables: str, status: str = "confirmed", patient_id: int | None = 34) -> DataFrame:
@@ -242,12 +254,12 @@ def sort_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sort_by_measure(spark: SparkSession, tables: str) -> DataFrame:
-    report = reports.confirmed_by_doctor(appointments_table(spark, tables), doctors_table(spark, tables))
+    report = reports.confirmed_by_doctor(appointments_table(spark, tables), sheet_doctors(spark, tables), FILL)
     return ordering.with_positions(report, [F.col("confirmed_appointments").desc(), F.col("doctor_id").asc()])
 
 
 def top_k(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    report = reports.confirmed_by_doctor(appointments_table(spark, tables), doctors_table(spark, tables))
+    report = reports.confirmed_by_doctor(appointments_table(spark, tables), sheet_doctors(spark, tables), FILL)
     return ordering.top_k(report, [F.col("confirmed_appointments").desc(), F.col("doctor_id").asc()], k, "position")
 
 
@@ -290,11 +302,11 @@ def validation_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confirmed_by_doctor(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.confirmed_by_doctor(appointments_table(spark, tables), doctors_table(spark, tables))
+    return reports.confirmed_by_doctor(appointments_table(spark, tables), sheet_doctors(spark, tables), FILL)
 
 
 def top_doctor(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
-    return reports.top_doctor(appointments_table(spark, tables), doctors_table(spark, tables), k)
+    return reports.top_doctor(appointments_table(spark, tables), sheet_doctors(spark, tables), k, FILL)
 
 
 def patient_confirmed_count(spark: SparkSession, tables: str, patient_id: int = 34) -> DataFrame:
@@ -311,16 +323,17 @@ def confirmed_by_patient(spark: SparkSession, tables: str) -> DataFrame:
 
 def cancelled_by_doctor_in_window(spark: SparkSession, tables: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return reports.cancelled_by_doctor_in_window(
-        appointments_table(spark, tables), doctors_table(spark, tables), start, end
+        appointments_table(spark, tables), sheet_doctors(spark, tables), start, end, FILL
     )
 
 
 def status_counts_by_doctor(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.status_counts_by_doctor(appointments_table(spark, tables), doctors_table(spark, tables))
+    return reports.status_counts_by_doctor(appointments_table(spark, tables), sheet_doctors(spark, tables), FILL)
 
 
 def doctors_without_appointments(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.doctors_without_appointments(appointments_table(spark, tables), doctors_table(spark, tables))
+    # placeholders never qualify (each exists because an appointment uses it)
+    return reports.doctors_without_appointments(appointments_table(spark, tables), sheet_doctors(spark, tables))
 
 
 def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ concentrates them in one task, and the join only sees one row per doctor.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,23 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.join(dim, key, "inner")
 
 
+def attach_dimension(
+    df: DataFrame, dim: DataFrame, key: str, cols: list[str], fill: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Attach dimension columns by key.
+
+    Without ``fill`` this is an inner join. With ``fill`` the dimension may lack members
+    that ``df`` uses (a dimension before its placeholder rows were added): the join is a
+    left join and missing members get the ``fill`` values, which is what an inner join
+    with the repaired dimension gives, without computing the repair separately.
+    """
+    picked = dim.select(key, *cols)
+    if fill is None:
+        return join_dimension(df, picked, key)
+    joined = df.join(picked, key, "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(fill[c])) for c in cols if c in fill})
+
+
 def count_rows(df: DataFrame, alias: str = "rows") -> DataFrame:
     """One row holding the number of rows (0 on empty input)."""
     return df.agg(F.count(F.lit(1)).alias(alias))
@@ -51,19 +69,19 @@ def count_by(df: DataFrame, keys: list[str], alias: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
-def confirmed_by_doctor(appts: DataFrame, doctors: DataFrame) -> DataFrame:
+def confirmed_by_doctor(appts: DataFrame, doctors: DataFrame, fill: Mapping[str, str] | None = None) -> DataFrame:
     """Confirmed appointments per doctor with the doctor's name, highest first."""
     counts = count_by(filter_equals(appts, status="confirmed"), ["doctor_id"], "confirmed_appointments")
-    joined = join_dimension(counts, doctors.select("doctor_id", "name"), "doctor_id")
+    joined = attach_dimension(counts, doctors, "doctor_id", ["name"], fill)
     return joined.select("doctor_id", "name", "confirmed_appointments").orderBy(
         F.col("confirmed_appointments").desc(), F.col("doctor_id").asc()
     )
 
 
-def top_doctor(appts: DataFrame, doctors: DataFrame, k: int = 1) -> DataFrame:
+def top_doctor(appts: DataFrame, doctors: DataFrame, k: int = 1, fill: Mapping[str, str] | None = None) -> DataFrame:
     """The first ``k`` rows of :func:`confirmed_by_doctor`; the lower doctor id wins a tie."""
     return _top_k(
-        confirmed_by_doctor(appts, doctors),
+        confirmed_by_doctor(appts, doctors, fill),
         [F.col("confirmed_appointments").desc(), F.col("doctor_id").asc()],
         k,
     )
@@ -91,26 +109,36 @@ def confirmed_by_patient(appts: DataFrame) -> DataFrame:
 
 
 def cancelled_by_doctor_in_window(
-    appts: DataFrame, doctors: DataFrame, start: dt.date | str, end: dt.date | str
+    appts: DataFrame,
+    doctors: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    fill: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Cancelled appointments per doctor between two dates, with the doctor's name."""
     window = filter_date_range(filter_equals(appts, status="cancelled"), "booking_date", start, end)
     counts = count_by(window, ["doctor_id"], "cancelled_appointments")
-    return join_dimension(counts, doctors.select("doctor_id", "name"), "doctor_id").select(
+    return attach_dimension(counts, doctors, "doctor_id", ["name"], fill).select(
         "doctor_id", "name", "cancelled_appointments"
     )
 
 
-def status_counts_by_doctor(appts: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Confirmed and cancelled counts for every doctor, zero where there are none."""
+def status_counts_by_doctor(appts: DataFrame, doctors: DataFrame, fill: Mapping[str, str] | None = None) -> DataFrame:
+    """Confirmed and cancelled counts for every doctor, zero where there are none.
+
+    With ``fill``, doctors that appointments use and ``doctors`` lacks are included with
+    the fill name (one full outer join of the per-doctor counts with the dimension).
+    """
     counts = appts.groupBy("doctor_id").agg(
         F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
         F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
     )
-    joined = doctors.select("doctor_id", "name").join(counts, "doctor_id", "left")
+    how = "left" if fill is None else "full_outer"
+    joined = doctors.select("doctor_id", "name").join(counts, "doctor_id", how)
+    name = F.col("name") if fill is None else F.coalesce(F.col("name"), F.lit(fill["name"]))
     return joined.select(
         "doctor_id",
-        "name",
+        name.alias("name"),
         F.coalesce("confirmed_appointments", F.lit(0)).cast("long").alias("confirmed_appointments"),
         F.coalesce("cancelled_appointments", F.lit(0)).cast("long").alias("cancelled_appointments"),
     )

@@ -29,7 +29,7 @@ from tidyload.functions import (
     to_calendar_date,
     to_int32,
 )
-from tidyload.functions.dates import first_fitting_pattern, parse_with_pattern
+from tidyload.functions.dates import bound_moment, first_fitting_pattern, parse_with_pattern
 from tidyload.operators.cleaning import (
     SOURCE_ORDER,
     dedup_keep_first,
@@ -85,11 +85,18 @@ def _parsed_columns(vocabulary: Mapping[str, str] | None = None) -> list[Column]
         coerce_integer("_t_booking_id", strip=False).alias("booking_id"),
         coerce_integer("_t_patient_id", strip=False).alias("patient_id"),
         to_int32(coerce_integer("_t_doctor_id", strip=False)).alias("doctor_id"),
-        parse_timestamp("_t_booking_date", strip=False).alias("booking_ts"),
+        parse_timestamp("_t_booking_date", strip=False, bounded=False).alias("_ts_unbounded"),
         map_vocabulary("_t_status", vocabulary, strip=False).alias("status"),
     ]
 
 
+def _bounded(parsed: DataFrame) -> DataFrame:
+    """Apply the day range to the parsed moment in a projection of its own."""
+    cols = [c for c in parsed.columns if c != "_ts_unbounded"]
+    at = cols.index("doctor_id") + 1
+    return parsed.select(*cols[:at], bound_moment(F.col("_ts_unbounded")).alias("booking_ts"), *cols[at:])
+
+
 def drop_booking_headers(raw: DataFrame) -> DataFrame:
     """Appointment sheet rows without repeated header rows (id cell containing 'booking')."""
     return drop_header_rows_containing(raw, "booking_id", BOOKING_HEADER_TOKEN)
@@ -109,7 +116,8 @@ def _require(raw: DataFrame, cols: tuple[str, ...]) -> None:
 def parse_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
     """Header-free appointment rows with every field parsed; no row dropped."""
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
-    return _stripped(drop_booking_headers(raw), list(SOURCE_ORDER)).select(*SOURCE_ORDER, *_parsed_columns(vocabulary))
+    stripped = _stripped(drop_booking_headers(raw), list(SOURCE_ORDER))
+    return _bounded(stripped.select(*SOURCE_ORDER, *_parsed_columns(vocabulary)))
 
 
 def valid_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
@@ -196,8 +204,8 @@ def rank_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
     header = is_header_containing("booking_id", BOOKING_HEADER_TOKEN)
     stripped = _stripped(raw.withColumn("_header", header), [*SOURCE_ORDER, "booking_id", "_header"])
-    parsed = stripped.select(
-        *SOURCE_ORDER, F.col("booking_id").alias("raw_booking_id"), "_header", *_parsed_columns(vocabulary)
+    parsed = _bounded(
+        stripped.select(*SOURCE_ORDER, F.col("booking_id").alias("raw_booking_id"), "_header", *_parsed_columns(vocabulary))
     )
     reason = F.when(F.col("_header"), F.lit("header")).otherwise(_first_failure())
     with_reason = parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
