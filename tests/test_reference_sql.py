@@ -22,6 +22,7 @@ CASES = {
     "doctors_without_appointments": jobs.doctors_without_appointments,
     "cancelled_by_doctor_in_window": jobs.cancelled_by_doctor_in_window,
     "missing_keys": jobs.missing_keys,
+    "doctor_weekly_load": jobs.doctor_weekly_load,
     "join_dimension": jobs.join_dimension,
     "filter_equals": jobs.filter_equals,
     "filter_date_range": jobs.filter_date_range,

@@ -336,6 +336,10 @@ def doctors_without_appointments(spark: SparkSession, tables: str) -> DataFrame:
     return reports.doctors_without_appointments(appointments_table(spark, tables), sheet_doctors(spark, tables))
 
 
+def doctor_weekly_load(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.doctor_weekly_load(appointments_table(spark, tables))
+
+
 def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return reports.appointments_by_day(appointments_table(spark, tables))
 

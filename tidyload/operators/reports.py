@@ -153,3 +153,12 @@ def doctors_without_appointments(appts: DataFrame, doctors: DataFrame) -> DataFr
 def appointments_by_day(appts: DataFrame) -> DataFrame:
     """Appointments per calendar day and status."""
     return count_by(appts, ["booking_date", "status"], "appointments")
+
+
+def doctor_weekly_load(appts: DataFrame) -> DataFrame:
+    """Confirmed and cancelled appointments per doctor and week (weeks start on Monday)."""
+    week = F.date_trunc("week", F.col("booking_date")).cast("date").alias("week_start")
+    return appts.groupBy("doctor_id", week).agg(
+        F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
+    )
