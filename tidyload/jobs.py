@@ -36,8 +36,14 @@ DEFAULT_END = dt.date(2025, 10, 24)
 
 
 def bookings(spark: SparkSession, tables: str) -> DataFrame:
-    """The appointment sheet rows, spread over the cores for the per-row parsers."""
-    return spread(read_table(spark, tables, "booking_sheet"))
+    """The appointment sheet rows as scanned; jobs spread them when the scan is narrow."""
+    return read_table(spark, tables, "booking_sheet")
+
+
+def spread_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """The appointment sheet rows spread over the cores by source position, for jobs that
+    parse every row without a shuffle of their own."""
+    return spread(bookings(spark, tables), "_src_file", "_src_row")
 
 
 def doctor_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,7 +107,7 @@ def run_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Rows after extract and after cleaning, and placeholder doctors, as (metric, value)."""
     raw_b = bookings(spark, tables)
     raw_d = doctor_rows(spark, tables)
-    clean_a = appt.clean_appointments(raw_b)
+    clean_a = appt.clean_appointments(raw_b).checkpoint()  # counted and used for placeholders
     placeholders = appt.placeholder_ids(raw_d, clean_a)
     sheet = appt.sheet_doctors(raw_d)
 
@@ -169,18 +175,18 @@ def trim_columns(spark: SparkSession, tables: str, null_as: str | None = None) -
 
 
 def trim_all_strings(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.trim_all_strings(bookings(spark, tables))
+    return cleaning.trim_all_strings(spread_bookings(spark, tables))
 
 
 def coerce_integer_ids(spark: SparkSession, tables: str, on_lossy: str = "null") -> DataFrame:
-    return bookings(spark, tables).select(
+    return spread_bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER,
         *[coerce_integer(c, on_lossy).alias(c) for c in ("booking_id", "patient_id", "doctor_id")],
     )
 
 
 def parse_booking_dates(spark: SparkSession, tables: str) -> DataFrame:
-    return bookings(spark, tables).select(
+    return spread_bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, "booking_date", parse_timestamp("booking_date").alias("booking_ts")
     )
 
@@ -190,14 +196,14 @@ def parse_booking_dates_inferred(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def map_status_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    return bookings(spark, tables).select(
+    return spread_bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, F.col("status").alias("raw_status"), map_vocabulary("status").alias("status")
     )
 
 
 def booking_calendar_days(spark: SparkSession, tables: str) -> DataFrame:
     ts = parse_timestamp("booking_date")
-    return bookings(spark, tables).select(
+    return spread_bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, to_calendar_date(ts).alias("booking_day"), to_day_text(ts).alias("booking_day_text")
     )
 
@@ -267,12 +273,13 @@ def top_k(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, tables: str) -> DataFrame:
-    return integrity.check_primary_key(appt.parse_bookings(bookings(spark, tables)), ["booking_id"])
+    return integrity.check_primary_key(appt.parse_bookings(spread_bookings(spark, tables)), ["booking_id"])
 
 
 def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = appt.parse_bookings(bookings(spark, tables))
-    return integrity.check_not_null(parsed, ["patient_id", "doctor_id", "booking_ts", "status"]).select(
+    parsed = cleaning.fence(appt.parse_bookings(spread_bookings(spark, tables)))
+    missing = integrity.any_null(["patient_id", "doctor_id", "booking_ts", "status"])
+    return cleaning.where_fenced(parsed, missing).select(
         *cleaning.SOURCE_ORDER, "patient_id", "doctor_id", "booking_ts", "status"
     )
 
@@ -290,12 +297,18 @@ def check_allowed_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_type_range(spark: SparkSession, tables: str) -> DataFrame:
-    ids = bookings(spark, tables).select(*cleaning.SOURCE_ORDER, coerce_integer("doctor_id").alias("doctor_id"))
-    return integrity.check_type_range(ids, "doctor_id", "int")
+    ids = cleaning.fence(
+        spread_bookings(spark, tables).select(*cleaning.SOURCE_ORDER, coerce_integer("doctor_id").alias("doctor_id"))
+    )
+    out_of_range = F.col("doctor_id").isNotNull() & F.col("doctor_id").try_cast("int").isNull()
+    return cleaning.where_fenced(ids, out_of_range)
 
 
 def validation_report(spark: SparkSession, tables: str) -> DataFrame:
-    return _validation_report(appointments_table(spark, tables), doctors_table(spark, tables))
+    # The checks read the appointments four times; checkpoint them once to the shared folder.
+    appts = appointments_table(spark, tables).checkpoint()
+    doctors = appt.clean_doctors(doctor_rows(spark, tables), appts)
+    return _validation_report(appts, doctors)
 
 
 # -- reports -----------------------------------------------------------------------
@@ -348,19 +361,19 @@ def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def status_vocabulary_profile(spark: SparkSession, tables: str) -> DataFrame:
-    rows = appt.drop_booking_headers(bookings(spark, tables))
+    rows = appt.drop_booking_headers(spread_bookings(spark, tables))
     return rows.groupBy(F.col("status").alias("raw_status")).agg(F.count(F.lit(1)).alias("rows")).select(
         "raw_status", map_vocabulary("raw_status").alias("status"), "rows"
     )
 
 
 def date_parse_profile(spark: SparkSession, tables: str) -> DataFrame:
-    rows = appt.drop_booking_headers(bookings(spark, tables))
+    rows = appt.drop_booking_headers(spread_bookings(spark, tables))
     return rows.groupBy(date_outcome("booking_date").alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
-    return integrity.duplicate_keys(appt.valid_bookings(bookings(spark, tables)), ["booking_id"], "rows")
+    return integrity.duplicate_keys(appt.valid_bookings(spread_bookings(spark, tables)), ["booking_id"], "rows")
 
 
 def missing_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -368,7 +381,7 @@ def missing_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conflicting_duplicate_bookings(spark: SparkSession, tables: str) -> DataFrame:
-    return appt.versions_per_booking(bookings(spark, tables))
+    return appt.versions_per_booking(spread_bookings(spark, tables))
 
 
 def appointment_load_changes(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,6 +112,27 @@ def trim_all_strings(df: DataFrame, exclude: Iterable[str] = ("_src_file",)) ->
     )
 
 
+FENCE = "_fence"
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Mark a projection of expensive computed columns (parsers) as a filter boundary.
+
+    Catalyst pushes a filter below any projection of deterministic expressions by
+    substituting the expressions into the condition. Over a parser that copies the whole
+    parse into the filter and evaluates it twice, and the generated method can grow past
+    the compiler limit and fall back to interpretation. The partition id added here is
+    non-deterministic, so a filter that refers to it (see :func:`where_fenced`) stays above
+    the projection and reads the computed columns instead.
+    """
+    return df.withColumn(FENCE, F.spark_partition_id())
+
+
+def where_fenced(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter a fenced frame without moving the filter below the fence, then drop it."""
+    return df.where(condition & (F.col(FENCE) >= 0)).drop(FENCE)
+
+
 def rank_within(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """Row number within each key group, in the given order (1 = survivor)."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -35,11 +35,13 @@ from tidyload.operators.cleaning import (
     dedup_keep_first,
     drop_header_rows_containing,
     drop_header_rows_exact,
-    drop_incomplete,
+    fence,
     is_header_containing,
     rank_within,
+    where_fenced,
 )
 from tidyload.operators.integrity import add_placeholder_members, missing_keys
+from tidyload.sources.tables import too_few_splits
 
 APPOINTMENTS_SCHEMA = StructType(
     [
@@ -122,7 +124,10 @@ def parse_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None)
 
 def valid_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
     """Parsed appointment rows whose five fields are all present."""
-    return drop_incomplete(parse_bookings(raw, vocabulary), PARSED_FIELDS)
+    complete = F.lit(True)
+    for c in PARSED_FIELDS:
+        complete = complete & F.col(c).isNotNull()
+    return where_fenced(fence(parse_bookings(raw, vocabulary)), complete)
 
 
 def earliest_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
@@ -159,9 +164,14 @@ def parse_doctors(raw: DataFrame) -> DataFrame:
     )
 
 
+def parsed_doctors_with_id(raw: DataFrame) -> DataFrame:
+    """Parsed doctor rows whose id is a valid 32-bit number."""
+    return where_fenced(fence(parse_doctors(raw)), F.col("doctor_id").isNotNull())
+
+
 def first_doctors(raw: DataFrame) -> DataFrame:
     """The first row per parsed doctor id in source order, with where it came from."""
-    parsed = parse_doctors(raw).where(F.col("doctor_id").isNotNull())
+    parsed = parsed_doctors_with_id(raw)
     return dedup_keep_first(parsed, ["doctor_id"]).select("doctor_id", "name", "specialty", *SOURCE_ORDER)
 
 
@@ -203,15 +213,30 @@ def rank_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -
     """
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
     header = is_header_containing("booking_id", BOOKING_HEADER_TOKEN)
-    stripped = _stripped(raw.withColumn("_header", header), [*SOURCE_ORDER, "booking_id", "_header"])
+    keyed = raw.select(
+        *SOURCE_ORDER,
+        *[F.col(c) for c in BOOKING_FIELDS if c != "booking_id"],
+        F.col("booking_id").alias("raw_booking_id"),
+        header.alias("_header"),
+        coerce_integer("booking_id").alias("booking_id"),
+    ).withColumn("_pkey", F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER)))
+    if too_few_splits(keyed):
+        # A narrow scan: shuffle raw rows once by the window key and parse after the
+        # shuffle on every core; the window then reuses this partitioning.
+        keyed = keyed.repartition(keyed.sparkSession.sparkContext.defaultParallelism, "_pkey")
+    rest = [c for c in BOOKING_FIELDS if c != "booking_id"]
+    stripped = keyed.select(
+        *SOURCE_ORDER, "raw_booking_id", "_header", "booking_id", "_pkey", *[strip_text(c).alias(f"_t_{c}") for c in rest]
+    )
     parsed = _bounded(
-        stripped.select(*SOURCE_ORDER, F.col("booking_id").alias("raw_booking_id"), "_header", *_parsed_columns(vocabulary))
+        stripped.select(
+            *SOURCE_ORDER, "raw_booking_id", "_header", "_pkey", "booking_id", *_parsed_columns(vocabulary)[1:]
+        )
     )
     reason = F.when(F.col("_header"), F.lit("header")).otherwise(_first_failure())
     with_reason = parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
-    part_key = F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER))
     order = [F.col("_valid").desc(), F.col("booking_ts"), *[F.col(c) for c in SOURCE_ORDER]]
-    return with_reason.withColumn("_rank", F.row_number().over(Window.partitionBy(part_key).orderBy(*order)))
+    return with_reason.withColumn("_rank", F.row_number().over(Window.partitionBy("_pkey").orderBy(*order)))
 
 
 def classify_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
