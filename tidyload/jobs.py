@@ -231,9 +231,10 @@ def dedup_keep_earliest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def join_dimension(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.attach_dimension(
+    joined = reports.attach_dimension(
         appointments_table(spark, tables), sheet_doctors(spark, tables), "doctor_id", ["name", "specialty"], FILL
     )
+    return joined.select(*[f.name for f in appt.APPOINTMENTS_SCHEMA.fields], "name", "specialty")
 
 
 def filter_equals(spark: SparkSession, tables: str, status: str = "confirmed", patient_id: int | None = 34) -> DataFrame:
