@@ -12,7 +12,17 @@ from pathlib import Path
 _DIR = Path(__file__).with_name("sql")
 
 # Intermediate results, in dependency order.
-_INTERMEDIATE = ("clean_appointments", "first_doctors", "clean_doctors", "confirmed_by_doctor", "sort_by_measure")
+_INTERMEDIATE = (
+    "parsed_bookings",
+    "clean_appointments",
+    "parsed_doctors",
+    "first_doctors",
+    "clean_doctors",
+    "missing_keys",
+    "confirmed_by_doctor",
+    "sort_by_measure",
+)
+_HELPERS = ("parsed_bookings", "parsed_doctors", "first_doctors")
 
 
 def _text(name: str) -> str:
@@ -20,7 +30,7 @@ def _text(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "first_doctors")
+    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem not in _HELPERS)
 
 
 def statement(name: str) -> str:

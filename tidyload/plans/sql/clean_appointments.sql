@@ -1,30 +1,7 @@
--- Clean appointments: header rows dropped, fields parsed leniently, incomplete rows
--- dropped, then per booking the earliest moment (source order breaks ties).
+-- Clean appointments: valid rows, then per booking the earliest moment (source order breaks ties).
 SELECT booking_id, patient_id, doctor_id, CAST(booking_ts AS DATE) AS booking_date, status
 FROM (
   SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY booking_ts, _src_file, _src_row) AS rn
-  FROM (
-    SELECT _src_file, _src_row,
-      CASE WHEN regexp_full_match(t_booking_id, '[+-]?[0-9]+') THEN TRY_CAST(t_booking_id AS BIGINT) WHEN regexp_full_match(t_booking_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(t_booking_id AS DOUBLE) = floor(TRY_CAST(t_booking_id AS DOUBLE)) AND abs(TRY_CAST(t_booking_id AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(t_booking_id AS DOUBLE) AS BIGINT) END AS booking_id,
-      CASE WHEN regexp_full_match(t_patient_id, '[+-]?[0-9]+') THEN TRY_CAST(t_patient_id AS BIGINT) WHEN regexp_full_match(t_patient_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(t_patient_id AS DOUBLE) = floor(TRY_CAST(t_patient_id AS DOUBLE)) AND abs(TRY_CAST(t_patient_id AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(t_patient_id AS DOUBLE) AS BIGINT) END AS patient_id,
-      CASE WHEN (CASE WHEN regexp_full_match(t_doctor_id, '[+-]?[0-9]+') THEN TRY_CAST(t_doctor_id AS BIGINT) WHEN regexp_full_match(t_doctor_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(t_doctor_id AS DOUBLE) = floor(TRY_CAST(t_doctor_id AS DOUBLE)) AND abs(TRY_CAST(t_doctor_id AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(t_doctor_id AS DOUBLE) AS BIGINT) END) BETWEEN -2147483648 AND 2147483647 THEN CAST((CASE WHEN regexp_full_match(t_doctor_id, '[+-]?[0-9]+') THEN TRY_CAST(t_doctor_id AS BIGINT) WHEN regexp_full_match(t_doctor_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(t_doctor_id AS DOUBLE) = floor(TRY_CAST(t_doctor_id AS DOUBLE)) AND abs(TRY_CAST(t_doctor_id AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(t_doctor_id AS DOUBLE) AS BIGINT) END) AS INTEGER) END AS doctor_id,
-      CASE WHEN CAST(ts AS DATE) BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN ts END AS booking_ts,
-      CASE lower(t_status) WHEN 'confirmed' THEN 'confirmed' WHEN 'confirmado' THEN 'confirmed' WHEN 'confirmada' THEN 'confirmed' WHEN 'cancelled' THEN 'cancelled' WHEN 'canceled' THEN 'cancelled' END AS status
-    FROM (
-      SELECT *, CASE WHEN regexp_full_match(t_booking_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?') THEN try_strptime(substr(t_booking_date, 1, 19), '%Y-%m-%d %H:%M:%S') + to_microseconds(CAST(round(CAST('0' || substr(t_booking_date, 20) AS DOUBLE) * 1000000) AS BIGINT)) WHEN regexp_full_match(t_booking_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]') THEN try_strptime(t_booking_date, '%Y-%m-%dT%H:%M:%S') WHEN regexp_full_match(t_booking_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(t_booking_date, '%Y-%m-%d') WHEN regexp_full_match(t_booking_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(t_booking_date, '%m/%d/%Y') WHEN regexp_full_match(t_booking_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(t_booking_date, '%Y/%m/%d') END AS ts
-      FROM (
-        SELECT _src_file, _src_row,
-          trim(booking_id, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS t_booking_id,
-          trim(patient_id, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS t_patient_id,
-          trim(doctor_id, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS t_doctor_id,
-          trim(booking_date, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS t_booking_date,
-          trim(status, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS t_status
-        FROM booking_sheet
-        WHERE NOT coalesce(contains(lower(booking_id), 'booking'), false)
-      )
-    )
-  )
-  WHERE booking_id IS NOT NULL AND patient_id IS NOT NULL AND doctor_id IS NOT NULL
-    AND booking_ts IS NOT NULL AND status IS NOT NULL
+  FROM parsed_bookings WHERE valid
 )
 WHERE rn = 1
