@@ -201,93 +201,149 @@ def _first_failure() -> Column:
     )
 
 
-def rank_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Every appointment sheet row, parsed, with ``_valid``, ``_reason`` and ``_rank``.
+def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None, tag: bool = False) -> DataFrame:
+    """Every appointment sheet row, parsed, with ``_valid``, ``_reason`` and ``_pkey``.
 
     ``_reason`` is the first failure (header, bad_<field>) or null for a valid row.
-    ``_rank`` numbers the rows of one booking id with valid rows first, then by moment and
-    source order, so the valid row ranked 1 is the survivor. Rows without a parsable id
-    are spread over the cluster by a hash of their source position instead of sharing a
-    single null key; since valid rows sort first, a hash that equals a real booking id
-    cannot displace its survivor.
+    ``_pkey`` is the booking id, or for rows without a parsable id a hash of their source
+    position, so such rows spread over the cluster instead of sharing a single null key.
+    With ``tag`` each row also gets ``_uid``, a number unique to the physical row taken at
+    the scan (before any shuffle), which tells apart copies of one source row; it is
+    recomputed identically when a task is retried because the scan splits do not change.
     """
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
     header = is_header_containing("booking_id", BOOKING_HEADER_TOKEN)
+    uid = [F.monotonically_increasing_id().alias("_uid")] if tag else []
     keyed = raw.select(
         *SOURCE_ORDER,
         *[F.col(c) for c in BOOKING_FIELDS if c != "booking_id"],
         F.col("booking_id").alias("raw_booking_id"),
         header.alias("_header"),
         coerce_integer("booking_id").alias("booking_id"),
+        *uid,
     ).withColumn("_pkey", F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER)))
     if too_few_splits(keyed):
         # A narrow scan: shuffle raw rows once by the window key and parse after the
         # shuffle on every core; the window then reuses this partitioning.
         keyed = keyed.repartition(keyed.sparkSession.sparkContext.defaultParallelism, "_pkey")
     rest = [c for c in BOOKING_FIELDS if c != "booking_id"]
-    stripped = keyed.select(
-        *SOURCE_ORDER, "raw_booking_id", "_header", "booking_id", "_pkey", *[strip_text(c).alias(f"_t_{c}") for c in rest]
-    )
-    parsed = _bounded(
-        stripped.select(
-            *SOURCE_ORDER, "raw_booking_id", "_header", "_pkey", "booking_id", *_parsed_columns(vocabulary)[1:]
-        )
-    )
+    carried = [*SOURCE_ORDER, "raw_booking_id", "_header", "booking_id", "_pkey", *(["_uid"] if tag else [])]
+    stripped = keyed.select(*carried, *[strip_text(c).alias(f"_t_{c}") for c in rest])
+    parsed = _bounded(stripped.select(*carried, *_parsed_columns(vocabulary)[1:]))
     reason = F.when(F.col("_header"), F.lit("header")).otherwise(_first_failure())
-    with_reason = parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
+    return parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
+
+
+def _survivor_order(tag: bool) -> list[Column]:
     order = [F.col("_valid").desc(), F.col("booking_ts"), *[F.col(c) for c in SOURCE_ORDER]]
-    return with_reason.withColumn("_rank", F.row_number().over(Window.partitionBy("_pkey").orderBy(*order)))
+    return [*order, F.col("_uid")] if tag else order
+
+
+def rank_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`judge_bookings` plus ``_rank``: valid rows first, then by moment and source
+    order, so the valid row ranked 1 of its ``_pkey`` is the survivor of its booking.
+    Since valid rows sort first, a hash key that equals a real booking id cannot displace
+    its survivor.
+
+    Only filter this on ``_rank = 1``: Spark then keeps one candidate per key in every
+    map task before the shuffle, so a booking id holding a large share of the rows still
+    sends one row per task across the network.
+    """
+    judged = judge_bookings(raw, vocabulary)
+    return judged.withColumn("_rank", F.row_number().over(Window.partitionBy("_pkey").orderBy(*_survivor_order(False))))
+
+
+def _tagged_survivors(judged: DataFrame) -> DataFrame:
+    """Per booking id the ``_uid`` and source file of its surviving row (top-1 per key)."""
+    ranked = judged.withColumn("_rank", F.row_number().over(Window.partitionBy("_pkey").orderBy(*_survivor_order(True))))
+    return ranked.where((F.col("_rank") == 1) & F.col("_valid")).select("booking_id", "_uid", "_src_file")
 
 
 def classify_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
     """Every appointment sheet row with its fate.
 
     Columns: source order, the raw booking id, ``reason`` (null for the surviving row of
-    its booking, else header, bad_<field> or duplicate) and ``valid``.
+    its booking, else header, bad_<field> or duplicate) and ``valid``. Survivors are found
+    by a top-1 per key and matched back on (booking id, row tag): that key is unique per
+    row, so the join spreads evenly however many rows one booking id has.
     """
-    ranked = rank_bookings(raw, vocabulary)
-    reason = F.when(~F.col("_valid"), F.col("_reason")).when(F.col("_rank") > 1, F.lit("duplicate"))
-    return ranked.select(*SOURCE_ORDER, "raw_booking_id", reason.alias("reason"), F.col("_valid").alias("valid"))
+    judged = judge_bookings(raw, vocabulary, tag=True)
+    survivors = _tagged_survivors(judged).select("booking_id", "_uid", F.lit(True).alias("_kept"))
+    invalid = judged.where(~F.col("_valid")).select(
+        *SOURCE_ORDER, "raw_booking_id", F.col("_reason").alias("reason"), F.lit(False).alias("valid")
+    )
+    valid = (
+        judged.where(F.col("_valid"))
+        .join(survivors, ["booking_id", "_uid"], "left")
+        .select(
+            *SOURCE_ORDER,
+            "raw_booking_id",
+            F.when(F.col("_kept").isNull(), F.lit("duplicate")).alias("reason"),
+            F.lit(True).alias("valid"),
+        )
+    )
+    return invalid.unionByName(valid)
 
 
 def rejected_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Quarantine: every appointment row that does not survive, with the first reason."""
-    return (
-        classify_bookings(raw, vocabulary)
-        .where(F.col("reason").isNotNull())
-        .select(*SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), "reason")
+    """Quarantine: every appointment row that does not survive, with the first reason.
+
+    Invalid rows need no shuffle; valid rows that lose to the survivor of their booking
+    are found by an anti-join on (booking id, row tag), which hashes evenly.
+    """
+    judged = judge_bookings(raw, vocabulary, tag=True)
+    survivors = _tagged_survivors(judged).select("booking_id", "_uid")
+    invalid = judged.where(~F.col("_valid")).select(
+        *SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), F.col("_reason").alias("reason")
+    )
+    duplicates = (
+        judged.where(F.col("_valid"))
+        .join(survivors, ["booking_id", "_uid"], "left_anti")
+        .select(*SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), F.lit("duplicate").alias("reason"))
     )
+    return invalid.unionByName(duplicates)
 
 
 def file_ingest_audit(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Per source file: rows read, repeated headers, valid rows and surviving rows."""
-    fates = classify_bookings(raw, vocabulary)
-    return fates.groupBy("_src_file").agg(
+    """Per source file: rows read, repeated headers, valid rows and surviving rows.
+
+    Two aggregates, each combined map-side before its shuffle: row counts per file over
+    all rows, and survivors per file; they meet in a join of one row per file.
+    """
+    judged = judge_bookings(raw, vocabulary, tag=True)
+    counts = judged.groupBy("_src_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("reason") == "header").alias("header_rows"),
-        F.count_if(F.col("valid")).alias("valid_rows"),
-        F.count_if(F.col("valid") & F.col("reason").isNull()).alias("kept_rows"),
+        F.count_if(F.col("_reason") == "header").alias("header_rows"),
+        F.count_if(F.col("_valid")).alias("valid_rows"),
+    )
+    kept = _tagged_survivors(judged).groupBy("_src_file").agg(F.count(F.lit(1)).alias("kept_rows"))
+    return counts.join(kept, "_src_file", "left").select(
+        "_src_file", "rows", "header_rows", "valid_rows", F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows")
     )
 
 
 def rejected_doctors(raw: DataFrame) -> DataFrame:
-    """Quarantine: every doctor row not kept before placeholders, with its reason."""
+    """Quarantine: every doctor row not kept before placeholders, with its reason.
+
+    The first row per id is a top-1 per key; the other rows of an id are found by an
+    anti-join on (id, row tag), which hashes evenly however many rows share one id.
+    """
     header = F.lower(F.col("doctor_id")).eqNullSafe(F.lit(DOCTOR_HEADER_TOKEN))
     parsed = raw.select(
         *SOURCE_ORDER,
         F.col("doctor_id").alias("raw_doctor_id"),
         header.alias("_header"),
         to_int32(coerce_integer("doctor_id")).alias("_id"),
+        F.monotonically_increasing_id().alias("_uid"),
     )
     bad = parsed.where(F.col("_header") | F.col("_id").isNull()).select(
         *SOURCE_ORDER,
         F.col("raw_doctor_id").alias("doctor_id"),
         F.when(F.col("_header"), F.lit("header")).otherwise(F.lit("bad_doctor_id")).alias("reason"),
     )
-    ranked = parsed.where(~F.col("_header") & F.col("_id").isNotNull()).withColumn(
-        "_rank", rank_within(["_id"], list(SOURCE_ORDER))
-    )
-    dupes = ranked.where(F.col("_rank") > 1).select(
+    usable = parsed.where(~F.col("_header") & F.col("_id").isNotNull())
+    first = usable.withColumn("_rank", rank_within(["_id"], [*SOURCE_ORDER, "_uid"])).where("_rank = 1")
+    dupes = usable.join(first.select("_id", "_uid"), ["_id", "_uid"], "left_anti").select(
         *SOURCE_ORDER, F.col("raw_doctor_id").alias("doctor_id"), F.lit("duplicate").alias("reason")
     )
     return bad.unionByName(dupes)
