@@ -23,6 +23,8 @@ CASES = {
     "cancelled_by_doctor_in_window": jobs.cancelled_by_doctor_in_window,
     "missing_keys": jobs.missing_keys,
     "doctor_weekly_load": jobs.doctor_weekly_load,
+    "cancellation_rate_by_specialty": jobs.cancellation_rate_by_specialty,
+    "patient_appointment_history": jobs.patient_appointment_history,
     "rejected_bookings": jobs.rejected_bookings,
     "rejected_doctors": jobs.rejected_doctors,
     "file_ingest_audit": jobs.file_ingest_audit,

@@ -354,6 +354,14 @@ def doctor_weekly_load(spark: SparkSession, tables: str) -> DataFrame:
     return reports.doctor_weekly_load(appointments_table(spark, tables))
 
 
+def cancellation_rate_by_specialty(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.cancellation_rate_by_specialty(appointments_table(spark, tables), sheet_doctors(spark, tables), FILL)
+
+
+def patient_appointment_history(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.patient_appointment_history(appointments_table(spark, tables))
+
+
 def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return reports.appointments_by_day(appointments_table(spark, tables))
 

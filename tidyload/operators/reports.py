@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.operators.ordering import sequence_within
 from tidyload.operators.ordering import top_k as _top_k
 
 
@@ -162,3 +163,47 @@ def doctor_weekly_load(appts: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
         F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
     )
+
+
+def cancellation_rate_by_specialty(
+    appts: DataFrame, doctors: DataFrame, fill: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Share of cancelled appointments per doctor specialty.
+
+    Appointments are counted per doctor first (combined map-side), the one row per doctor
+    takes its specialty, and those rows are summed per specialty; placeholder doctors
+    carry the placeholder specialty and so form their own group.
+    """
+    per_doctor = appts.groupBy("doctor_id").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
+    )
+    with_specialty = attach_dimension(per_doctor, doctors, "doctor_id", ["specialty"], fill)
+    return (
+        with_specialty.groupBy("specialty")
+        .agg(
+            F.count(F.lit(1)).alias("doctors"),
+            F.sum("appointments").cast("long").alias("appointments"),
+            F.sum("cancelled_appointments").cast("long").alias("cancelled_appointments"),
+        )
+        .withColumn("cancellation_rate", F.col("cancelled_appointments") / F.col("appointments"))
+    )
+
+
+def patient_appointment_history(appts: DataFrame) -> DataFrame:
+    """Per patient, the appointments in date order (booking id breaking ties) with the
+    visit number and the days since, and booking id of, the patient's previous one."""
+    days = appts.select(
+        "patient_id", "booking_id", "booking_date", "doctor_id", "status", F.unix_date("booking_date").alias("day")
+    )
+    seq = sequence_within(days, "patient_id", ["booking_date", "booking_id"], ["day", "booking_id"], "visit_number")
+    return seq.select(
+        "patient_id",
+        "booking_id",
+        "booking_date",
+        "doctor_id",
+        "status",
+        "visit_number",
+        (F.col("day") - F.col("previous_day")).cast("long").alias("days_since_previous"),
+        "previous_booking_id",
+    )
