@@ -259,49 +259,36 @@ def _tagged_survivors(judged: DataFrame) -> DataFrame:
     return ranked.where((F.col("_rank") == 1) & F.col("_valid")).select("booking_id", "_uid", "_src_file")
 
 
-def classify_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Every appointment sheet row with its fate.
+def _fates(raw: DataFrame, vocabulary: Mapping[str, str] | None) -> DataFrame:
+    """Every row with ``reason``: its own failure, duplicate, or null for the survivor.
 
-    Columns: source order, the raw booking id, ``reason`` (null for the surviving row of
-    its booking, else header, bad_<field> or duplicate) and ``valid``. Survivors are found
-    by a top-1 per key and matched back on (booking id, row tag): that key is unique per
-    row, so the join spreads evenly however many rows one booking id has.
+    Survivors are a top-1 per key; all rows are matched back to them by a left join on
+    (booking id, row tag). That key is unique per row, so the join spreads evenly however
+    many rows one booking id (or the null id) has, and the sheet is parsed twice in all.
     """
     judged = judge_bookings(raw, vocabulary, tag=True)
     survivors = _tagged_survivors(judged).select("booking_id", "_uid", F.lit(True).alias("_kept"))
-    invalid = judged.where(~F.col("_valid")).select(
-        *SOURCE_ORDER, "raw_booking_id", F.col("_reason").alias("reason"), F.lit(False).alias("valid")
-    )
-    valid = (
-        judged.where(F.col("_valid"))
-        .join(survivors, ["booking_id", "_uid"], "left")
-        .select(
-            *SOURCE_ORDER,
-            "raw_booking_id",
-            F.when(F.col("_kept").isNull(), F.lit("duplicate")).alias("reason"),
-            F.lit(True).alias("valid"),
-        )
-    )
-    return invalid.unionByName(valid)
+    matched = judged.join(survivors, ["booking_id", "_uid"], "left")
+    reason = F.coalesce(F.col("_reason"), F.when(F.col("_kept").isNull(), F.lit("duplicate")))
+    return matched.select(*SOURCE_ORDER, "raw_booking_id", reason.alias("reason"), F.col("_valid").alias("valid"))
 
 
-def rejected_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Quarantine: every appointment row that does not survive, with the first reason.
+def classify_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
+    """Every appointment sheet row with its fate.
 
-    Invalid rows need no shuffle; valid rows that lose to the survivor of their booking
-    are found by an anti-join on (booking id, row tag), which hashes evenly.
+    Columns: source order, the raw booking id, ``reason`` (null for the surviving row of
+    its booking, else header, bad_<field> or duplicate) and ``valid``.
     """
-    judged = judge_bookings(raw, vocabulary, tag=True)
-    survivors = _tagged_survivors(judged).select("booking_id", "_uid")
-    invalid = judged.where(~F.col("_valid")).select(
-        *SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), F.col("_reason").alias("reason")
-    )
-    duplicates = (
-        judged.where(F.col("_valid"))
-        .join(survivors, ["booking_id", "_uid"], "left_anti")
-        .select(*SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), F.lit("duplicate").alias("reason"))
+    return _fates(raw, vocabulary)
+
+
+def rejected_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
+    """Quarantine: every appointment row that does not survive, with the first reason."""
+    return (
+        _fates(raw, vocabulary)
+        .where(F.col("reason").isNotNull())
+        .select(*SOURCE_ORDER, F.col("raw_booking_id").alias("booking_id"), "reason")
     )
-    return invalid.unionByName(duplicates)
 
 
 def file_ingest_audit(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
