@@ -128,3 +128,19 @@ def test_inferred_dates_follow_first_value(spark):
     )
     got = {r["_src_row"]: r["booking_ts"] for r in appt.parse_timestamp_inferred(raw).collect()}
     assert got == {2: dt.datetime(2025, 10, 21), 3: None, 4: dt.datetime(2025, 10, 22)}
+
+
+def test_one_booking_spread_over_partitions(spark):
+    # made-up rows: most rows share one booking id, some are copies of the same sheet row
+    rows = [("c.xlsx", i % 700, "1", str(i % 700), "3", f"2025-10-{10 + i % 700 % 20:02d}", "confirmed") for i in range(2100)]
+    rows += [("c.xlsx", 2000 + i, str(10 + i), "5", "3", "2025-10-21", "cancelled") for i in range(50)]
+    raw = bookings(spark, rows).repartition(7)
+    clean = appt.clean_appointments(raw).collect()
+    assert len(clean) == 51
+    rejected = appt.rejected_bookings(raw)
+    counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert counts == {"duplicate": 2099}
+    audit = appt.file_ingest_audit(raw).first()
+    assert (audit["rows"], audit["valid_rows"], audit["kept_rows"]) == (2150, 2150, 51)
+    survivor = [r for r in clean if r["booking_id"] == 1][0]
+    assert survivor["patient_id"] == 0  # earliest day 10, first in sheet order among its copies

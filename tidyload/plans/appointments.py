@@ -207,9 +207,10 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
     ``_reason`` is the first failure (header, bad_<field>) or null for a valid row.
     ``_pkey`` is the booking id, or for rows without a parsable id a hash of their source
     position, so such rows spread over the cluster instead of sharing a single null key.
-    With ``tag`` each row also gets ``_uid``, a number unique to the physical row taken at
-    the scan (before any shuffle), which tells apart copies of one source row; it is
-    recomputed identically when a task is retried because the scan splits do not change.
+    With ``tag`` each row also gets ``_uid``, a number unique to the physical row, which
+    tells apart copies of one source row. The tagged rows are checkpointed to the session's
+    checkpoint folder: an input that comes out of a shuffle can list its rows in another
+    order each time it is computed, and every reader must see the same tags.
     """
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
     header = is_header_containing("booking_id", BOOKING_HEADER_TOKEN)
@@ -222,6 +223,8 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
         coerce_integer("booking_id").alias("booking_id"),
         *uid,
     ).withColumn("_pkey", F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER)))
+    if tag:
+        keyed = keyed.checkpoint()
     if too_few_splits(keyed):
         # A narrow scan: shuffle raw rows once by the window key and parse after the
         # shuffle on every core; the window then reuses this partitioning.
@@ -313,7 +316,8 @@ def rejected_doctors(raw: DataFrame) -> DataFrame:
     """Quarantine: every doctor row not kept before placeholders, with its reason.
 
     The first row per id is a top-1 per key; the other rows of an id are found by an
-    anti-join on (id, row tag), which hashes evenly however many rows share one id.
+    anti-join on (id, row tag), which hashes evenly however many rows share one id. The
+    tagged rows are checkpointed so that both sides see the same tags.
     """
     header = F.lower(F.col("doctor_id")).eqNullSafe(F.lit(DOCTOR_HEADER_TOKEN))
     parsed = raw.select(
@@ -322,7 +326,7 @@ def rejected_doctors(raw: DataFrame) -> DataFrame:
         header.alias("_header"),
         to_int32(coerce_integer("doctor_id")).alias("_id"),
         F.monotonically_increasing_id().alias("_uid"),
-    )
+    ).checkpoint()  # both readers below must see the same row tags
     bad = parsed.where(F.col("_header") | F.col("_id").isNull()).select(
         *SOURCE_ORDER,
         F.col("raw_doctor_id").alias("doctor_id"),
