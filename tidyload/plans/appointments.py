@@ -41,6 +41,7 @@ from tidyload.operators.cleaning import (
     where_fenced,
 )
 from tidyload.operators.integrity import add_placeholder_members, missing_keys
+from tidyload.sinks.folders import materialize
 from tidyload.sources.tables import too_few_splits
 
 APPOINTMENTS_SCHEMA = StructType(
@@ -208,9 +209,10 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
     ``_pkey`` is the booking id, or for rows without a parsable id a hash of their source
     position, so such rows spread over the cluster instead of sharing a single null key.
     With ``tag`` each row also gets ``_uid``, a number unique to the physical row, which
-    tells apart copies of one source row. The tagged rows are checkpointed to the session's
-    checkpoint folder: an input that comes out of a shuffle can list its rows in another
-    order each time it is computed, and every reader must see the same tags.
+    tells apart copies of one source row. The tagged rows are written once to the shared
+    folder and read back: an input that comes out of a shuffle can list its rows in
+    another order each time it is computed, and every reader must see the same tags; the
+    sheet is then parsed once however many readers follow.
     """
     _require(raw, (*SOURCE_ORDER, *BOOKING_FIELDS))
     header = is_header_containing("booking_id", BOOKING_HEADER_TOKEN)
@@ -223,8 +225,6 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
         coerce_integer("booking_id").alias("booking_id"),
         *uid,
     ).withColumn("_pkey", F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER)))
-    if tag:
-        keyed = keyed.checkpoint()
     if too_few_splits(keyed):
         # A narrow scan: shuffle raw rows once by the window key and parse after the
         # shuffle on every core; the window then reuses this partitioning.
@@ -234,7 +234,8 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
     stripped = keyed.select(*carried, *[strip_text(c).alias(f"_t_{c}") for c in rest])
     parsed = _bounded(stripped.select(*carried, *_parsed_columns(vocabulary)[1:]))
     reason = F.when(F.col("_header"), F.lit("header")).otherwise(_first_failure())
-    return parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
+    judged = parsed.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
+    return materialize(judged, "judged-bookings") if tag else judged
 
 
 def _survivor_order(tag: bool) -> list[Column]:
@@ -317,7 +318,7 @@ def rejected_doctors(raw: DataFrame) -> DataFrame:
 
     The first row per id is a top-1 per key; the other rows of an id are found by an
     anti-join on (id, row tag), which hashes evenly however many rows share one id. The
-    tagged rows are checkpointed so that both sides see the same tags.
+    tagged rows are written once and read back so that both sides see the same tags.
     """
     header = F.lower(F.col("doctor_id")).eqNullSafe(F.lit(DOCTOR_HEADER_TOKEN))
     parsed = raw.select(
@@ -326,7 +327,8 @@ def rejected_doctors(raw: DataFrame) -> DataFrame:
         header.alias("_header"),
         to_int32(coerce_integer("doctor_id")).alias("_id"),
         F.monotonically_increasing_id().alias("_uid"),
-    ).checkpoint()  # both readers below must see the same row tags
+    )
+    parsed = materialize(parsed, "tagged-doctors")  # both readers below must see the same row tags
     bad = parsed.where(F.col("_header") | F.col("_id").isNull()).select(
         *SOURCE_ORDER,
         F.col("raw_doctor_id").alias("doctor_id"),
