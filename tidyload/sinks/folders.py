@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,38 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """Parquet tables that one run of a job writes between its steps.
+
+    Writing a step once and reading it back cuts the lineage, so an executor lost later
+    costs one read of the shared folder instead of the whole job, and every reader sees
+    the same rows. ``drop`` removes a table that no later step reads; tables that the
+    job's lazy result still reads stay in the shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = run_folder(spark, label)
+        self._written: set[str] = set()
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), codec: str = "zstd") -> DataFrame:
+        """Write ``df`` as the table ``name`` (once per name) and return it as read back."""
+        writer = df.write.option("compression", codec)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this workspace wrote."""
+        for name in names:
+            if name in self._written:
+                target = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+                target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+                self._written.discard(name)
