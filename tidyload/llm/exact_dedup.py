@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tidyload.sinks.folders import Workspace
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # an open store holds memory and disk on its executor; close each when its part is done
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -29,8 +32,9 @@ def update_index(digests: DataFrame, checkpoint: str) -> DataFrame:
     One row per digest ever seen: digest, keep_id, locator (of keep_id) and group_size.
     """
     spark = digests.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         groups = digests.groupBy("digest").agg(
             F.min(F.struct("doc_id", "locator")).alias("kept"), F.count(F.lit(1)).alias("group_size")
@@ -41,7 +45,8 @@ def update_index(digests: DataFrame, checkpoint: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     state = spark.read.format("statestore").load(checkpoint)
     kept, size = (F.col("value")[f.name] for f in state.schema["value"].dataType.fields)
     return state.select(
