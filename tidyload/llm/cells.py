@@ -23,11 +23,11 @@ def deal_to_cells(rows: DataFrame, group: str, key: str, work: Workspace, name:
     """``rows`` once per cell, with the cell (three columns), the row's ``block`` in its
     group, sorted so that a cell's rows follow one another in one partition.
 
-    Groups of one row are left out. A group has up to 40 blocks of 64 rows, then blocks
+    Groups of one row are left out. A group has up to 24 blocks of 96 rows, then blocks
     grow to 1024 rows, then their number grows.
     """
     sizes = work.write(rows.groupBy(group).agg(F.count(F.lit(1)).alias("members")).where("members > 1"), f"{name}-sizes")
-    blocks = F.greatest(F.least(F.ceil(F.col("members") / 64), F.lit(40)), F.ceil(F.col("members") / 1024)).cast("int")
+    blocks = F.greatest(F.least(F.ceil(F.col("members") / 96), F.lit(24)), F.ceil(F.col("members") / 1024)).cast("int")
     placed = rows.join(sizes, group).withColumn("blocks", blocks)
     placed = placed.withColumn("block", F.pmod(F.xxhash64(key), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.llm.joins import join_counted, without_rows
 from tidyload.sinks.folders import Workspace
 
 STATE_SETTINGS = {
@@ -75,7 +76,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     decided = digests.drop("locator").join(index.drop("locator"), "digest")
     suspects = work.write(decided.where(F.col("group_size") > 1).select("doc_id", "keep_id"), "suspects")
     texts = work.write(
-        docs.select("doc_id", normalised(F.col("text")).alias("text")).join(suspects, "doc_id"), "suspect-texts"
+        join_counted(docs.select("doc_id", "text"), suspects, "doc_id").withColumn("text", normalised(F.col("text"))), "suspect-texts"
     )
     kept = texts.where(F.col("doc_id") == F.col("keep_id")).select("keep_id", F.col("text").alias("kept_text"))
     differing = work.write(
@@ -105,5 +106,4 @@ def _split_collisions(decided: DataFrame, differing: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose text an earlier document (by id) has."""
-    dropped = exact_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, exact_groups(docs).where(~F.col("kept")), "doc_id")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.llm.arrays import SubstringHashes, code_points, text_slices
+from tidyload.llm.joins import without_rows
 
 UNDETERMINED = "und"
 WIDTHS = (1, 2, 3)
@@ -120,5 +121,4 @@ def languages_held_out(docs: DataFrame) -> DataFrame:
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that have no recognisable language."""
-    rejected = languages_held_out(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, languages_held_out(docs).where(F.col("lang_pred") == UNDETERMINED), "doc_id")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidyload.llm.arrays import SubstringHashes, mix, text_slices
 from tidyload.llm.cells import compare, deal_to_cells, meets, stars
 from tidyload.llm.components import connected_components
+from tidyload.llm.joins import join_counted, without_rows
 from tidyload.sinks.folders import Workspace
 
 SKETCH = 32
@@ -168,7 +169,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         .unionByName(candidates.select(F.col("component").alias("doc_id"), F.col("component").alias("candidates")).distinct()),
         "candidate-groups",
     )
-    sets = work.write(full_sets(docs.select("doc_id", "text").join(grouped, "doc_id"), words), "shingle-sets")
+    sets = work.write(full_sets(join_counted(docs.select("doc_id", "text"), grouped, "doc_id"), words), "shingle-sets")
     links = compare(deal_to_cells(sets, "candidates", "doc_id", work, "cells"), _linked_sets(percent), "a long, b long")
     components = connected_components(links, work, "links")
     work.drop("shingle-sets", "shared-values", "keys", "centres")
@@ -182,5 +183,4 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_groups(docs, words, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, near_groups(docs, words, percent).where(~F.col("kept")), "doc_id")
