@@ -11,13 +11,15 @@ from tidyload.sinks.folders import Workspace
 BROADCAST_ROWS = 2_000_000
 
 
-def join_counted(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_counted(rows: DataFrame, few: DataFrame, on: str, how: str = "inner", entries: str = "1") -> DataFrame:
     """Join wide ``rows`` with narrow rows that have been written already.
 
     ``few`` is counted: up to ``BROADCAST_ROWS`` rows go to every executor and the wide
-    rows stay where they are; beyond, both sides are shuffled.
+    rows stay where they are; beyond, both sides are shuffled. ``entries`` is SQL for what
+    a row counts as, where it holds an array.
     """
-    return rows.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
+    size = few.agg(F.sum(F.expr(entries))).first()[0] or 0
+    return rows.join(F.broadcast(few) if size <= BROADCAST_ROWS else few, on, how)
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame, on: str) -> DataFrame:

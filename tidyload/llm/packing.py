@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidyload.llm.arrays import SLICE_BYTES, mix, text_slices
+from tidyload.llm.arrays import mix, text_slices
 from tidyload.llm.joins import join_counted
-from tidyload.llm.pretokens import PieceIds, cut_specials, joined_codes, piece_starts
+from tidyload.llm.pretokens import PieceIds, cut_specials, encode_words, joined_codes, piece_starts
 from tidyload.sinks.folders import Workspace
 
 DIMENSIONS, GRID_BITS = 4, 12
 END_OF_DOCUMENT = 1
+#: documents cut at once, to hold few of their ids twice
+ROWS_AT_ONCE = 500
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -67,9 +69,9 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
         model = Tokenizer.from_str(shared.value)
         added = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
         names, numbers = list(added), np.array(list(added.values()), np.int64)
-        pieces = PieceIds(lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)])
+        pieces = PieceIds(lambda texts: encode_words(model, texts))
         for batch in batches:
-            for rows, _, _ in text_slices(batch, "text", SLICE_BYTES // 2):
+            for rows, _, _ in text_slices(batch, "text"):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
                 parts, owner, special = cut_specials(texts, names)
                 codes, at = joined_codes(parts)
@@ -129,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
     work.drop("starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             sizes, positions = batch.column("doc_tokens").to_numpy(), batch.column("position").to_numpy()
             first, last = positions // length, (positions + sizes - 1) // length
             row = np.repeat(np.arange(len(sizes)), last - first + 1)

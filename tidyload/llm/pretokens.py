@@ -9,9 +9,11 @@ the task are encoded.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import regex
+from tokenizers import Tokenizer
 
 from tidyload.llm.arrays import SubstringHashes
 
@@ -102,7 +104,8 @@ class PieceMemory:
         new = [i for i, key in enumerate(keys) if key not in self._known]
         if new:
             at = first[new]
-            texts = [codes[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts[at], ends[at])]
+            whole = codes.tobytes().decode("utf-32-le")
+            texts = [whole[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
             self._known.update(zip((keys[i] for i in new), self._describe(texts)))
         return np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[which]
 
@@ -120,21 +123,52 @@ def take_runs(flat: np.ndarray, at: np.ndarray, which: np.ndarray) -> tuple[np.n
     return flat[np.arange(offsets[-1]) + np.repeat(at[which] - offsets[:-1], lengths)], offsets
 
 
+#: plain words given to the tokenizer as one text
+WORDS_AT_ONCE = 512
+
+
+def encode_pieces(model: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces joined, and each piece's number of ids."""
+    found = model.encode_batch_fast(texts, add_special_tokens=False)
+    ids = [e.ids for e in found]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int64, lengths.sum()), lengths
+
+
+def encode_words(model: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``encode_pieces`` for byte-level tokenizers, which cut a text of words with a space
+    before each into just these words: many are encoded at once."""
+    plain = np.fromiter((t[0] == " " and t[1:].isalpha() for t in texts), bool, len(texts))
+    words, others = np.flatnonzero(plain).tolist(), np.flatnonzero(~plain).tolist()
+    groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    found = model.encode_batch(["".join([texts[i] for i in g]) for g in groups], add_special_tokens=False)
+    lengths, parts = np.zeros(len(texts), np.int64), []
+    for group, encoded in zip(groups, found):
+        lengths[group] = np.bincount(encoded.word_ids, minlength=len(group))
+        parts.append(np.array(encoded.ids, np.int64))
+    rest, lengths[others] = encode_pieces(model, [texts[i] for i in others])
+    flat, order = np.concatenate([*parts, rest]), np.array(words + others, np.int64)
+    at = np.zeros(len(texts) + 1, np.int64)
+    at[1:] = np.cumsum(lengths[order])
+    back = np.argsort(order)
+    return take_runs(flat, at, back)[0], lengths
+
+
 class PieceIds:
-    """Token ids of pieces, by ``encode`` for pieces not met before in the task."""
+    """Token ids of pieces, by ``encode`` for pieces not met before in the task: it gives
+    the ids of all its pieces joined, and how many each piece has."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode, self._slots = encode, 0
         self._memory = PieceMemory(self._store)
 
     def _store(self, texts: list[str]) -> range:
-        found = self._encode(texts)
+        ids, lengths = self._encode(texts)
         if not self._memory._known:
             self._flat, self._at, self._slots = np.zeros(0, np.int64), np.zeros(1, np.int64), 0
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self._flat = np.concatenate((self._flat, np.fromiter((i for ids in found for i in ids), np.int64, lengths.sum())))
+        self._flat = np.concatenate((self._flat, ids))
         self._at = np.concatenate((self._at, self._at[-1] + np.cumsum(lengths)))
-        first, self._slots = self._slots, self._slots + len(found)
+        first, self._slots = self._slots, self._slots + len(texts)
         return range(first, self._slots)
 
     def of(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from tidyload.sinks.folders import Workspace
 
 GRAM = 64
 SHARD = 256
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -135,6 +135,24 @@ def _runs(repeated: np.ndarray, windows: np.ndarray) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that touch or overlap as one; they come sorted, one list per document."""
+    for batch in batches:
+        lists = batch.column("spans")
+        flat = lists.flatten()
+        first, end = flat.field("first").to_numpy(), flat.field("end").to_numpy()
+        row = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+        apart = row * (1 << 40)  # documents never touch
+        reach = np.maximum.accumulate(end + apart)
+        new = np.ones(len(first), bool)
+        new[1:] = first[1:] + apart[1:] > reach[:-1]
+        at = np.flatnonzero(new)
+        last = np.append(at[1:], len(first)) - 1
+        merged = pa.StructArray.from_arrays([pa.array(first[at]), pa.array((reach - apart)[last])], ["first", "end"])
+        offsets = np.searchsorted(row[at], np.arange(len(lists) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, merged)], ["doc_id", "spans"])
+
+
 def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     """doc_id and spans (first byte, byte after the last) of all repeated windows."""
     found = work.write(stretches(docs, length), "stretches")
@@ -187,7 +205,8 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     pairs = F.explode(F.expr("transform(sequence(0, size(runs) div 2 - 1), i -> struct(runs[2 * i] as a, runs[2 * i + 1] as b))"))
     placed = shared.join(runs.select("content", pairs.alias("run")), "content")
     span = F.struct((F.col("start") + F.col("run.a")).alias("first"), (F.col("start") + F.col("run.b") + length - 1).alias("end"))
-    out = work.write(placed.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+    spans_of = placed.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    out = work.write(spans_of.mapInArrow(_merged, "doc_id long, spans array<struct<first: long, end: long>>"), "spans")
     work.drop("shared", "kinds", "sizes", "wanted", "passages", "within-shards", "runs", "window-lists", "hits")
     return out
 
@@ -273,7 +292,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 })
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return join_counted(docs.select("doc_id", "text"), spans_of, "doc_id", "left").mapInArrow(cut, schema)
+    return join_counted(docs.select("doc_id", "text"), spans_of, "doc_id", "left", "size(spans)").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from tidyload.llm.arrays import SLICE_BYTES, spans, text_slices
-from tidyload.llm.pretokens import PieceIds, joined_codes, take_runs
+from tidyload.llm.arrays import spans, text_slices
+from tidyload.llm.pretokens import PieceIds, encode_pieces, joined_codes, take_runs
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -139,7 +139,7 @@ class Encoder:
         self.model = SentencePieceModel.parse(data)
         self._normalise, self._tokenizer = self.model.normaliser().normalize_str, self.model.tokenizer()
         self._words = self.model.splits_at_marks()
-        self._ids = PieceIds(lambda texts: [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        self._ids = PieceIds(lambda texts: encode_pieces(self._tokenizer, texts))
         self._bytes, self._at = self.model.token_bytes()
 
     def normalise(self, text: str) -> str:
@@ -186,7 +186,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = Encoder(shared.value)
         skip = int(encoder.model.dummy_prefix)
         for batch in batches:
-            for rows, _, _ in text_slices(batch, "text", SLICE_BYTES // 2):
+            for rows, _, _ in text_slices(batch, "text"):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
                 ids, at = encoder.encode(texts)
                 packed = ids.astype("<u4")

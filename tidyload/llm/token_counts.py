@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.llm.arrays import SLICE_BYTES, text_slices
+from tidyload.llm.arrays import text_slices
 from tidyload.llm.pretokens import SPACE, PieceMemory, character_classes, cut_specials, joined_codes, piece_starts
 
 
@@ -90,7 +90,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
         counter = MergeCounter(shared.value, word_end)
         memory = PieceMemory(lambda pieces: map(counter.count, pieces))
         for batch in batches:
-            for rows, _, offsets in text_slices(batch, "text", SLICE_BYTES // 2):
+            for rows, _, offsets in text_slices(batch, "text"):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
                 parts, owner, special = cut_specials(texts, specials)
                 codes, at = joined_codes([normalise(p) for p in parts])
