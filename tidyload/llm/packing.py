@@ -61,12 +61,14 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, curve key, doc_tokens and packed 32-bit ids with the end-of-document id."""
+    """doc_id, curve key, doc_tokens and the ids with the end-of-document id, packed in 16 bits
+    each where the vocabulary allows it, else in 32."""
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tokenizer.from_str(shared.value)
+        narrow = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
         added = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
         names, numbers = list(added), np.array(list(added.values()), np.int64)
         pieces = PieceIds(lambda texts: encode_words(model, texts))
@@ -86,7 +88,7 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids = np.insert(ids, added_at[order], added_ids[order])
                 ends = text_ends + np.cumsum(np.bincount(owner[marks], minlength=len(texts)) + 1)
                 offsets = np.concatenate(([0], ends))
-                packed = ids.astype("<u4")
+                packed = ids.astype(narrow)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[rows], "key": curve_keys(ids, offsets), "doc_tokens": np.diff(offsets),
                     "ids": pa.array([packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary()),
@@ -139,10 +141,10 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
             sequence = first[row] + nth
             start = np.maximum(sequence * length - positions[row], 0)
             end = np.minimum((sequence + 1) * length - positions[row], sizes[row])
-            ids = [i.as_buffer() for i in batch.column("ids")]
+            ids = [np.frombuffer(i.as_buffer(), f"<u{len(i.as_buffer()) // n}") for i, n in zip(batch.column("ids"), sizes.tolist())]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(row)), "start": start, "length": end - start,
-                "ids": pa.array([ids[r].slice(4 * a, 4 * (b - a)).to_pybytes() for r, a, b in zip(row, start.tolist(), end.tolist())], pa.binary()),
+                "ids": pa.array([ids[r][a:b].astype("<u4").tobytes() for r, a, b in zip(row, start.tolist(), end.tolist())], pa.binary()),
                 "doc_tokens": sizes[row], "sequence_id": sequence, "offset": positions[row] + start - sequence * length,
             })
 

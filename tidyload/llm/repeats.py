@@ -29,6 +29,8 @@ from tidyload.sinks.folders import Workspace
 
 GRAM = 64
 SHARD = 256
+#: ranges of hashes in which the windows of an anchor with several shards are compared
+PARTS = 16
 SORTED_BYTES = 1 << 19
 
 
@@ -188,12 +190,17 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
             listed = first[shard[row[first]] >= 0]  # one of each window in anchors with several shards
             value = np.zeros(len(kind), np.int64)
             value[listed] = hashes.of(start[listed], start[listed] + length).view(np.int64)
-            by_row = np.split(listed_sorted := np.sort(listed), np.searchsorted(listed_sorted, np.cumsum(windows))[:-1])
+            anchors = table.column("anchor").to_numpy()
+            group = np.concatenate(([0], np.cumsum((anchors[1:] != anchors[:-1]) | (shard[1:] != shard[:-1]))))
+            lists = [np.zeros(0, np.int64)] * len(windows)  # a group's first row lists its windows
+            of = group[row[listed]]
+            for number in np.unique(of):
+                lists[np.searchsorted(group, number)] = np.sort(value[listed[of == number]])
             yield pa.RecordBatch.from_pydict({
                 "anchor": table.column("anchor").combine_chunks(), "content": table.column("content").combine_chunks(),
                 "shard": table.column("shard").combine_chunks(),
                 "runs": _runs(np.bincount(kind)[kind] > 1, windows),
-                "listed": pa.array([value[r] for r in by_row], pa.list_(pa.int64())),
+                "listed": pa.array(lists, pa.list_(pa.int64())),
             })
 
     by_group = lambda rows: rows.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
@@ -213,9 +220,18 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
 
 def _across_shards(passages: DataFrame, within: DataFrame, length: int, work: Workspace) -> DataFrame:
     """Runs of windows that another shard of the same anchor has too."""
-    values = within.where("shard >= 0").select("anchor", "shard", F.explode("listed").alias("value"))
-    part = F.shiftrightunsigned("value", 58).cast("int")
-    lists = work.write(values.groupBy("anchor", "shard", part.alias("part")).agg(F.array_sort(F.collect_list("value")).alias("ordered")), "window-lists")
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.linspace(-(2.0**63), 2.0**63, PARTS + 1)[1:-1].astype(np.int64)
+        for batch in batches:
+            for anchor, listed in zip(batch.column("anchor").to_pylist(), batch.column("listed")):
+                parts = np.split(values := listed.values.to_numpy(), np.searchsorted(values, bounds))
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": np.full(PARTS, anchor), "part": np.arange(PARTS), "ordered": pa.array(parts, pa.list_(pa.int64())),
+                })
+
+    listed = within.where("size(listed) > 0").select("anchor", "listed")
+    lists = work.write(listed.mapInArrow(divide, "anchor long, part long, ordered array<long>"), "window-lists")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list[np.ndarray]] = {}
@@ -229,6 +245,7 @@ def _across_shards(passages: DataFrame, within: DataFrame, length: int, work: Wo
 
     def found(held: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for (anchor, _), lists in held.items():
+            # each list is free of repeats, so what is found again comes from another shard
             merged, hits = lists[0], np.zeros(0, np.int64)
             for values in lists[1:]:
                 at = np.searchsorted(merged, values)
