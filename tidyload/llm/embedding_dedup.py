@@ -46,6 +46,7 @@ def buckets(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
                 rows = pa.array(np.flatnonzero(lengths == size))
                 part = batch.take(rows)
                 x = part.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
+                x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of tiny or huge components stay in range
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
                 if size not in planes:
                     planes[size] = np.random.default_rng(SEED + size).standard_normal((size, signs * tables))

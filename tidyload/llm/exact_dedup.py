@@ -9,6 +9,7 @@ every group are compared in full, and a group that holds different texts is spli
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,18 @@ def update_index(digests: DataFrame, checkpoint: str) -> DataFrame:
     )
 
 
+def _located(docs: DataFrame, work: Workspace) -> DataFrame:
+    """doc_id, text and the file that holds them. A table joined from several is written
+    first, so that each of its rows has such a file."""
+    columns = ["doc_id", "text", F.input_file_name().alias("locator")]
+    try:
+        return docs.select(columns)
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+    return work.write(docs.select("doc_id", "text"), "joined").select(columns)
+
+
 def exact_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256.
 
@@ -65,12 +78,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "exact-dedup")
     # a text is replaced by its digest before anything is shuffled
-    digests = work.write(
-        docs.select(
-            "doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"), F.input_file_name().alias("locator")
-        ),
-        "digests",
-    )
+    docs = _located(docs, work)
+    digests = work.write(docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"), "locator"), "digests")
     arriving = docs.sparkSession.readStream.schema(digests.schema).option("maxBytesPerTrigger", 64 << 30).parquet(work.path("digests"))
     index = work.write(update_index(arriving, work.path("index")), "groups")
     decided = digests.drop("locator").join(index.drop("locator"), "digest")

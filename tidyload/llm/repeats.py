@@ -246,7 +246,8 @@ def _across_shards(passages: DataFrame, within: DataFrame, length: int, work: Wo
     def found(held: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for (anchor, _), lists in held.items():
             # each list is free of repeats, so what is found again comes from another shard
-            merged, hits = lists[0], np.zeros(0, np.int64)
+            lists = [values for values in lists if len(values)]
+            merged, hits = lists[0] if lists else np.zeros(0, np.int64), np.zeros(0, np.int64)
             for values in lists[1:]:
                 at = np.searchsorted(merged, values)
                 known = merged[np.minimum(at, len(merged) - 1)] == values
