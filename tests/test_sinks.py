@@ -72,6 +72,33 @@ def test_failed_validation_leaves_targets(spark, scratch):
     assert store.read("appointments").count() == 2 and store.read("doctors").count() == 2
 
 
+@pytest.mark.parametrize("broken", ["doctors", "appointments"])
+def test_a_write_that_fails_midway_leaves_both_tables(spark, scratch, broken):
+    store = _store(spark, scratch)
+    new = dict(zip(("doctors", "appointments"), _tables(spark)))
+    loading.full_refresh(store, **new)
+    before = [sorted(map(tuple, store.read(t).collect())) for t in new]
+    column = {"doctors": "doctor_id", "appointments": "patient_id"}[broken]
+    failing = F.when(F.col(column) > 7 + 27 * (broken == "appointments"), F.raise_error(F.lit("disk full"))).otherwise(F.col(column))
+    with pytest.raises(Exception, match="disk full"):
+        loading.full_refresh(store, **new | {broken: new[broken].withColumn(column, failing.cast("int"))})
+    assert [sorted(map(tuple, store.read(t).collect())) for t in new] == before
+
+
+def test_a_stop_between_the_tables_restores_the_first(spark, scratch):
+    store = _store(spark, scratch)
+    doctors, appts = _tables(spark)
+    loading.full_refresh(store, doctors, appts)
+
+    def stop(step):
+        if step == "replace:appointments":
+            raise RuntimeError(step)
+
+    with pytest.raises(RuntimeError, match="replace"):
+        loading.full_refresh(store, doctors.withColumn("name", F.lit("new")), appts, stop)
+    assert {r["name"] for r in store.read("doctors").collect()} == {"A", "B"}
+
+
 def test_merge_twice_equals_once(spark, scratch):
     store = _store(spark, scratch)
     doctors, appts = _tables(spark)

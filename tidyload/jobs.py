@@ -2,8 +2,8 @@
 
 The tables are Parquet datasets named ``booking_sheet``, ``doctor_sheet``,
 ``sheet_files``, ``loaded_doctors`` and ``loaded_bookings`` (see the README). Every job
-reads the tables it needs and returns a lazy DataFrame; nothing is collected here.
-Jobs that write (snapshots, stored tables) live in :mod:`tidyload.plans.loading`.
+reads the tables it needs and returns a DataFrame. Most are lazy; jobs that write
+(snapshots, quarantine and stored tables) run when called and return what they wrote.
 """
 
 from __future__ import annotations
@@ -27,25 +27,19 @@ from tidyload.plans import appointments as appt
 from tidyload.plans.validation import validation_report as _validation_report
 from tidyload.plans import loading
 from tidyload.sinks.csv import read_csv_lines, write_csv_snapshot
-from tidyload.sinks.folders import run_folder
+from tidyload.sinks.folders import materialize, run_folder
 from tidyload.sources import xlsx
-from tidyload.sources.tables import read_table, spread
+from tidyload.sources.tables import read_table
 
 DEFAULT_START = dt.date(2025, 10, 21)
 DEFAULT_END = dt.date(2025, 10, 24)
 
 
 def bookings(spark: SparkSession, tables: str) -> DataFrame:
-    """The appointment sheet rows as scanned; jobs spread them when the scan is narrow."""
+    """The appointment sheet rows."""
     return read_table(spark, tables, "booking_sheet")
 
 
-def spread_bookings(spark: SparkSession, tables: str) -> DataFrame:
-    """The appointment sheet rows spread over the cores by source position, for jobs that
-    parse every row without a shuffle of their own."""
-    return spread(bookings(spark, tables), "_src_file", "_src_row")
-
-
 def doctor_rows(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "doctor_sheet")
 
@@ -69,8 +63,8 @@ FILL = appt.PLACEHOLDER
 
 
 def workbook_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The workbook files table, spread so that several workbooks decode in parallel."""
-    return spread(read_table(spark, tables, "sheet_files"))
+    """The workbook files table, dealt out by path so that workbooks decode in parallel."""
+    return read_table(spark, tables, "sheet_files").repartition("path")
 
 
 # -- workbooks ---------------------------------------------------------------------
@@ -128,11 +122,13 @@ def run_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_bookings(spark: SparkSession, tables: str) -> DataFrame:
-    return appt.rejected_bookings(bookings(spark, tables))
+    """Write the quarantined appointment rows as a table of their own and return it."""
+    return materialize(appt.rejected_bookings(bookings(spark, tables)), "rejected-bookings")
 
 
 def rejected_doctors(spark: SparkSession, tables: str) -> DataFrame:
-    return appt.rejected_doctors(doctor_rows(spark, tables))
+    """Write the quarantined doctor rows as a table of their own and return it."""
+    return materialize(appt.rejected_doctors(doctor_rows(spark, tables)), "rejected-doctors")
 
 
 def file_ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -175,18 +171,18 @@ def trim_columns(spark: SparkSession, tables: str, null_as: str | None = None) -
 
 
 def trim_all_strings(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.trim_all_strings(spread_bookings(spark, tables))
+    return cleaning.trim_all_strings(bookings(spark, tables))
 
 
 def coerce_integer_ids(spark: SparkSession, tables: str, on_lossy: str = "null") -> DataFrame:
-    return spread_bookings(spark, tables).select(
+    return bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER,
         *[coerce_integer(c, on_lossy).alias(c) for c in ("booking_id", "patient_id", "doctor_id")],
     )
 
 
 def parse_booking_dates(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_bookings(spark, tables).select(
+    return bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, "booking_date", parse_timestamp("booking_date").alias("booking_ts")
     )
 
@@ -196,14 +192,14 @@ def parse_booking_dates_inferred(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def map_status_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_bookings(spark, tables).select(
+    return bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, F.col("status").alias("raw_status"), map_vocabulary("status").alias("status")
     )
 
 
 def booking_calendar_days(spark: SparkSession, tables: str) -> DataFrame:
     ts = parse_timestamp("booking_date")
-    return spread_bookings(spark, tables).select(
+    return bookings(spark, tables).select(
         *cleaning.SOURCE_ORDER, to_calendar_date(ts).alias("booking_day"), to_day_text(ts).alias("booking_day_text")
     )
 
@@ -274,11 +270,11 @@ def top_k(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, tables: str) -> DataFrame:
-    return integrity.check_primary_key(appt.parse_bookings(spread_bookings(spark, tables)), ["booking_id"])
+    return integrity.check_primary_key(appt.parse_bookings(bookings(spark, tables)), ["booking_id"])
 
 
 def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = cleaning.fence(appt.parse_bookings(spread_bookings(spark, tables)))
+    parsed = cleaning.fence(appt.parse_bookings(bookings(spark, tables)))
     missing = integrity.any_null(["patient_id", "doctor_id", "booking_ts", "status"])
     return cleaning.where_fenced(parsed, missing).select(
         *cleaning.SOURCE_ORDER, "patient_id", "doctor_id", "booking_ts", "status"
@@ -299,7 +295,7 @@ def check_allowed_values(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_type_range(spark: SparkSession, tables: str) -> DataFrame:
     ids = cleaning.fence(
-        spread_bookings(spark, tables).select(*cleaning.SOURCE_ORDER, coerce_integer("doctor_id").alias("doctor_id"))
+        bookings(spark, tables).select(*cleaning.SOURCE_ORDER, coerce_integer("doctor_id").alias("doctor_id"))
     )
     out_of_range = F.col("doctor_id").isNotNull() & F.col("doctor_id").try_cast("int").isNull()
     return cleaning.where_fenced(ids, out_of_range)
@@ -370,19 +366,19 @@ def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def status_vocabulary_profile(spark: SparkSession, tables: str) -> DataFrame:
-    rows = appt.drop_booking_headers(spread_bookings(spark, tables))
+    rows = appt.drop_booking_headers(bookings(spark, tables))
     return rows.groupBy(F.col("status").alias("raw_status")).agg(F.count(F.lit(1)).alias("rows")).select(
         "raw_status", map_vocabulary("raw_status").alias("status"), "rows"
     )
 
 
 def date_parse_profile(spark: SparkSession, tables: str) -> DataFrame:
-    rows = appt.drop_booking_headers(spread_bookings(spark, tables))
+    rows = appt.drop_booking_headers(bookings(spark, tables))
     return rows.groupBy(date_outcome("booking_date").alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
-    return integrity.duplicate_keys(appt.valid_bookings(spread_bookings(spark, tables)), ["booking_id"], "rows")
+    return integrity.duplicate_keys(appt.valid_bookings(bookings(spark, tables)), ["booking_id"], "rows")
 
 
 def missing_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -390,7 +386,7 @@ def missing_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conflicting_duplicate_bookings(spark: SparkSession, tables: str) -> DataFrame:
-    return appt.versions_per_booking(spread_bookings(spark, tables))
+    return appt.versions_per_booking(bookings(spark, tables))
 
 
 def appointment_load_changes(spark: SparkSession, tables: str) -> DataFrame:

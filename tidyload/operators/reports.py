@@ -170,23 +170,29 @@ def cancellation_rate_by_specialty(
 ) -> DataFrame:
     """Share of cancelled appointments per doctor specialty.
 
-    Appointments are counted per doctor first (combined map-side), the one row per doctor
-    takes its specialty, and those rows are summed per specialty; placeholder doctors
-    carry the placeholder specialty and so form their own group.
+    Spellings that differ only in case are one specialty, named by the spelling with the
+    most lower case. All doctors count, also those without appointments; a specialty
+    without any appointment has a null rate. Appointments are counted per doctor first
+    (combined map-side); ``fill`` gives the specialty of doctors that ``doctors`` lacks.
     """
     per_doctor = appts.groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("appointments"),
         F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
     )
-    with_specialty = attach_dimension(per_doctor, doctors, "doctor_id", ["specialty"], fill)
+    known = doctors.select("doctor_id", "specialty", F.lit(True).alias("known"))
+    joined = known.join(per_doctor, "doctor_id", "left" if fill is None else "full")
+    if fill is not None:
+        joined = joined.withColumn("specialty", F.when(F.col("known"), F.col("specialty")).otherwise(F.lit(fill["specialty"])))
     return (
-        with_specialty.groupBy("specialty")
+        joined.groupBy(F.lower("specialty").alias("folded"))
         .agg(
+            F.max("specialty").alias("specialty"),
             F.count(F.lit(1)).alias("doctors"),
-            F.sum("appointments").cast("long").alias("appointments"),
-            F.sum("cancelled_appointments").cast("long").alias("cancelled_appointments"),
+            F.coalesce(F.sum("appointments"), F.lit(0)).cast("long").alias("appointments"),
+            F.coalesce(F.sum("cancelled_appointments"), F.lit(0)).cast("long").alias("cancelled_appointments"),
         )
-        .withColumn("cancellation_rate", F.col("cancelled_appointments") / F.col("appointments"))
+        .drop("folded")
+        .withColumn("cancellation_rate", F.try_divide("cancelled_appointments", "appointments"))
     )
 
 

@@ -42,7 +42,6 @@ from tidyload.operators.cleaning import (
 )
 from tidyload.operators.integrity import add_placeholder_members, missing_keys
 from tidyload.sinks.folders import materialize
-from tidyload.sources.tables import too_few_splits
 
 APPOINTMENTS_SCHEMA = StructType(
     [
@@ -225,10 +224,6 @@ def judge_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = None,
         coerce_integer("booking_id").alias("booking_id"),
         *uid,
     ).withColumn("_pkey", F.coalesce(F.col("booking_id"), F.xxhash64(*SOURCE_ORDER)))
-    if too_few_splits(keyed):
-        # A narrow scan: shuffle raw rows once by the window key and parse after the
-        # shuffle on every core; the window then reuses this partitioning.
-        keyed = keyed.repartition(keyed.sparkSession.sparkContext.defaultParallelism, "_pkey")
     rest = [c for c in BOOKING_FIELDS if c != "booking_id"]
     carried = [*SOURCE_ORDER, "raw_booking_id", "_header", "booking_id", "_pkey", *(["_uid"] if tag else [])]
     stripped = keyed.select(*carried, *[strip_text(c).alias(f"_t_{c}") for c in rest])

@@ -16,22 +16,3 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
 
-
-def too_few_splits(df: DataFrame) -> bool:
-    """True when the scan yields fewer tasks than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when the files give fewer splits than there are cores.
-
-    A table stored as one or two large row groups is scanned by one or two tasks, which
-    then also run every per-row parser. When that happens the rows are hash-partitioned
-    once (by ``keys`` when given, which needs no extra sort unlike round-robin); a large
-    table whose files already split into many tasks is returned untouched, so no shuffle
-    is added at scale.
-    """
-    if too_few_splits(df):
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
