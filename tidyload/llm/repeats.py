@@ -29,8 +29,9 @@ from tidyload.sinks.folders import Workspace
 
 GRAM = 64
 SHARD = 256
-#: ranges of hashes in which the windows of an anchor with several shards are compared
-PARTS = 16
+#: shards of one anchor whose windows one task compares: the anchor's hashes are cut into so
+#: many ranges that a task holds about as much as this many shards
+COMPARED = 4
 SORTED_BYTES = 1 << 19
 
 
@@ -206,7 +207,7 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     by_group = lambda rows: rows.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
     schema = "anchor long, content long, shard int, runs array<long>, listed array<long>"
     within = work.write(by_group(passages).mapInArrow(sort, schema), "within-shards")
-    across = _across_shards(passages, within, length, work)
+    across = _across_shards(passages, within, sizes.select("anchor", F.ceil(shards / COMPARED).cast("int").alias("parts")), length, work)
     whole = kinds.where("copies > 1").select("anchor", "content", F.array(F.lit(0).cast("long"), F.col("one.windows")).alias("runs"))
     runs = work.write(within.select("anchor", "content", "runs").unionByName(across).unionByName(whole).where(F.size("runs") > 0), "runs")
     pairs = F.explode(F.expr("transform(sequence(0, size(runs) div 2 - 1), i -> struct(runs[2 * i] as a, runs[2 * i + 1] as b))"))
@@ -218,19 +219,20 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     return out
 
 
-def _across_shards(passages: DataFrame, within: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """Runs of windows that another shard of the same anchor has too."""
+def _across_shards(passages: DataFrame, within: DataFrame, parts: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """Runs of windows that another shard of the same anchor has too; ``parts`` tells into
+    how many ranges of hashes the windows of each anchor are cut."""
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.linspace(-(2.0**63), 2.0**63, PARTS + 1)[1:-1].astype(np.int64)
         for batch in batches:
-            for anchor, listed in zip(batch.column("anchor").to_pylist(), batch.column("listed")):
-                parts = np.split(values := listed.values.to_numpy(), np.searchsorted(values, bounds))
+            for anchor, number, listed in zip(batch.column("anchor").to_pylist(), batch.column("parts").to_pylist(), batch.column("listed")):
+                bounds = np.linspace(-(2.0**63), 2.0**63, number + 1)[1:-1].astype(np.int64)
+                ranges = np.split(values := listed.values.to_numpy(), np.searchsorted(values, bounds))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.full(PARTS, anchor), "part": np.arange(PARTS), "ordered": pa.array(parts, pa.list_(pa.int64())),
+                    "anchor": np.full(number, anchor), "part": np.arange(number), "ordered": pa.array(ranges, pa.list_(pa.int64())),
                 })
 
-    listed = within.where("size(listed) > 0").select("anchor", "listed")
+    listed = within.where("size(listed) > 0").select("anchor", "listed").join(parts, "anchor")
     lists = work.write(listed.mapInArrow(divide, "anchor long, part long, ordered array<long>"), "window-lists")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
