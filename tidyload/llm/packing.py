@@ -24,6 +24,8 @@ DIMENSIONS, GRID_BITS = 4, 12
 END_OF_DOCUMENT = 1
 #: documents cut at once, to hold few of their ids twice
 ROWS_AT_ONCE = 500
+#: bytes of text encoded at once, which bounds a task's memory
+ENCODED_BYTES = 1 << 18
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -73,7 +75,7 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
         names, numbers = list(added), np.array(list(added.values()), np.int64)
         pieces = PieceIds(lambda texts: encode_words(model, texts))
         for batch in batches:
-            for rows, _, _ in text_slices(batch, "text"):
+            for rows, _, _ in text_slices(batch, "text", ENCODED_BYTES):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
                 parts, owner, special = cut_specials(texts, names)
                 codes, at = joined_codes(parts)
