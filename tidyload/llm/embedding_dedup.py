@@ -52,11 +52,12 @@ def buckets(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
                     planes[size] = np.random.default_rng(SEED + size).standard_normal((size, signs * tables))
                 bits = (x @ planes[size] > 0).reshape(len(x), tables, signs)
                 codes = (bits << np.arange(signs)).sum(axis=2).astype(np.uint32)
+                packed, units = (pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (codes, x))
                 for table in range(tables):
                     yield pa.RecordBatch.from_pydict({
                         "label": part.column("label"), "size": np.full(len(x), size), "table": np.full(len(x), table),
                         "code": codes[:, table].astype(np.int64), "vec_id": part.column("vec_id"), "copies": part.column("copies"),
-                        "codes": pa.array([c.tobytes() for c in codes], pa.binary()), "unit": pa.array([v.tobytes() for v in x], pa.binary()),
+                        "codes": packed, "unit": units,
                     })
 
     schema = "label long, size long, table long, code long, vec_id long, copies long, codes binary, unit binary"
