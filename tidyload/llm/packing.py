@@ -7,6 +7,7 @@ similar words, and are cut into sequences one after another without gaps.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,6 +70,7 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads hold memory each
         model = Tokenizer.from_str(shared.value)
         narrow = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
         added = {t.content: i for i, t in model.get_added_tokens_decoder().items()}

@@ -32,7 +32,8 @@ def character_classes() -> np.ndarray:
     if _classes:
         return _classes[0]
     classes = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    codes = np.arange(0x110000, dtype=np.uint32)
+    every = codes[(codes < 0xD800) | (codes >= 0xE000)].tobytes().decode("utf-32-le")
     for number, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for run in regex.finditer(pattern, every):
             a, b = (i + (0x800 if i >= 0xD800 else 0) for i in (run.start(), run.end() - 1))
@@ -89,25 +90,35 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray, keep_spaces: bool) -> n
 
 
 class PieceMemory:
-    """What a task knows about distinct pieces: one integer each from ``describe``."""
+    """What a task knows about distinct pieces: one integer each from ``describe``, kept in
+    arrays sorted by the pieces' hashes."""
 
     def __init__(self, describe: Callable[[list[str]], Sequence[int]]):
-        self._describe, self._known, self._hashes = describe, {}, SubstringHashes(0x110000)
+        self._describe, self._hashes = describe, SubstringHashes(0x110000)
+        self.forget()
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def forget(self) -> None:
+        self._known, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def of(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The integer of each piece."""
         self._hashes.load(codes)
         distinct, first, which = np.unique(self._hashes.of(starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        new = [i for i, key in enumerate(keys) if key not in self._known]
-        if new:
-            at = first[new]
+        if len(self) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self._known, distinct)
+        new = np.flatnonzero(at == np.searchsorted(self._known, distinct, "right"))
+        if len(new):
             whole = codes.tobytes().decode("utf-32-le")
-            texts = [whole[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            self._known.update(zip((keys[i] for i in new), self._describe(texts)))
-        return np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[which]
+            texts = [whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            numbers = np.fromiter(self._describe(texts), np.int64, len(texts))
+            self._known = np.insert(self._known, at[new], distinct[new])
+            self._numbers = np.insert(self._numbers, at[new], numbers)
+            at = np.searchsorted(self._known, distinct)
+        return self._numbers[at][which]
 
 
 def special_cuts(text: str, specials: Sequence[str]) -> Iterator[tuple[str, bool]]:
@@ -125,14 +136,18 @@ def take_runs(flat: np.ndarray, at: np.ndarray, which: np.ndarray) -> tuple[np.n
 
 #: plain words given to the tokenizer as one text
 WORDS_AT_ONCE = 512
+#: other pieces whose encodings are held at once
+PIECES_AT_ONCE = 4096
 
 
 def encode_pieces(model: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all pieces joined, and each piece's number of ids."""
-    found = model.encode_batch_fast(texts, add_special_tokens=False)
-    ids = [e.ids for e in found]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.int64, lengths.sum()), lengths
+    parts, lengths = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+    for first in range(0, len(texts), PIECES_AT_ONCE):
+        ids = [e.ids for e in model.encode_batch_fast(texts[first : first + PIECES_AT_ONCE], add_special_tokens=False)]
+        lengths[first : first + len(ids)] = list(map(len, ids))
+        parts.append(np.fromiter(chain.from_iterable(ids), np.int64))
+    return np.concatenate(parts), lengths
 
 
 def encode_words(model: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +179,7 @@ class PieceIds:
 
     def _store(self, texts: list[str]) -> range:
         ids, lengths = self._encode(texts)
-        if not self._memory._known:
+        if not len(self._memory):
             self._flat, self._at, self._slots = np.zeros(0, np.int64), np.zeros(1, np.int64), 0
         self._flat = np.concatenate((self._flat, ids))
         self._at = np.concatenate((self._at, self._at[-1] + np.cumsum(lengths)))

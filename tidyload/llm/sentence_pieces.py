@@ -8,6 +8,7 @@ result with the original library.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -183,6 +184,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = Encoder(shared.value)
         skip = int(encoder.model.dummy_prefix)
         for batch in batches:
