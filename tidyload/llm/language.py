@@ -24,6 +24,8 @@ BUCKET_BITS = 16
 #: documents that the model is fitted on at most, chosen by a hash of their id
 TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1
+#: bytes of text scored at once, which bounds a task's memory
+SCORED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (log_probability, log_prior), hashes = shared.value, SubstringHashes(0x110000)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SCORED_BYTES):
                 total = np.tile(log_prior, (len(offsets) - 1, 1))
                 for buckets, first, last in _grams(hashes, data, offsets):
                     for i in range(len(languages)):
