@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tidyload.operators import cleaning, integrity, reports
+from tidyload.plans.validation import validation_report
 
 
 def rows(df):
@@ -51,3 +52,15 @@ def test_specialties_ignore_case_and_count_idle_doctors(spark):
     assert sorted(rows(found), key=str) == sorted(
         [("Venous Care", 2, 3, 1, 1 / 3), ("Skin", 1, 0, 0, None), ("Unknown", 1, 1, 1, 1.0), (None, 1, 1, 0, 0.0)], key=str
     )
+
+
+def test_every_appointment_without_its_doctor_is_a_violation(spark):
+    day = dt.date(2025, 10, 21)
+    doctors = spark.createDataFrame([(7, "A", "x")], "doctor_id int, name string, specialty string")
+    appointments = spark.createDataFrame(
+        [(1, 1, 7, day, "confirmed"), (2, 1, 8, day, "confirmed"), (3, 1, 8, day, "lost"), (3, 1, None, day, "cancelled")],
+        "booking_id long, patient_id long, doctor_id int, booking_date date, status string",
+    )
+    assert dict(rows(validation_report(appointments, doctors))) == {
+        "primary_key": 2, "not_null": 1, "foreign_key": 2, "allowed_values": 1, "type_range": 0,
+    }

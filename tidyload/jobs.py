@@ -101,7 +101,7 @@ def run_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Rows after extract and after cleaning, and placeholder doctors, as (metric, value)."""
     raw_b = bookings(spark, tables)
     raw_d = doctor_rows(spark, tables)
-    clean_a = appt.clean_appointments(raw_b).checkpoint()  # counted and used for placeholders
+    clean_a = materialize(appt.clean_appointments(raw_b), "run-metrics")  # counted and used for placeholders
     placeholders = appt.placeholder_ids(raw_d, clean_a)
     sheet = appt.sheet_doctors(raw_d)
 
@@ -302,8 +302,8 @@ def check_type_range(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, tables: str) -> DataFrame:
-    # The checks read the appointments four times; checkpoint them once to the shared folder.
-    appts = appointments_table(spark, tables).checkpoint()
+    # The checks read the appointments four times; write them once to the shared folder.
+    appts = materialize(appointments_table(spark, tables), "validation")
     doctors = appt.clean_doctors(doctor_rows(spark, tables), appts)
     return _validation_report(appts, doctors)
 
