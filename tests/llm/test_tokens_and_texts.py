@@ -77,6 +77,19 @@ def test_licence_phrases_and_notices(spark):
     assert license_scan(documents(spark, [])).collect() == []
 
 
+def test_wrapped_notices_are_seen_whole(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        " * Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed",
+        "Redistribution and use in source and binary forms\n \nwith or without modification are permitted",
+    ]
+    found = {r.doc_id: (r.labels, r.score) for r in license_scan(documents(spark, texts)).collect()}
+    assert found[0] == found[1] == ("bsd", 1.0)
+    assert found[2][0] == "mpl" and found[2][1] >= 0.8
+    assert found[3] == ("", 0.0)
+
+
 def test_licence_phrases_in_stored_documents(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     texts = {r.doc_id: r.text for r in docs.collect()}

@@ -1,7 +1,7 @@
 """Licence notices in documents: exact phrases, and near-complete notices by set containment.
 
-The second search is an exact set-similarity join between text blocks (sentences and
-lines) and the notices below. Tokens are ordered by how many blocks of the whole corpus
+The second search is an exact set-similarity join between text blocks (sentences, and
+paragraphs without a sentence end) and the notices below. Tokens are ordered by how many blocks of the whole corpus
 hold them, rarest first. A block that holds enough of a notice must hold one of the
 notice's first (rarest) tokens, must have enough tokens, and the shared token's position in
 both orders bounds how much more they can share; what passes is counted exactly.
@@ -36,6 +36,8 @@ NOTICES = (
     ("mpl", "subject to the terms of the mozilla public license v 2 0"),
 )
 CONTAINMENT = 0.8
+#: a blank line or the end of a sentence; a single line break only wraps a notice, and "v." belongs to the version after it
+BLOCK_END = r"\n\s*\n|(?<=[.!?])(?<!\b[vV]\.)\s+"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,9 +76,9 @@ def notices_held(docs: DataFrame, work: Workspace, threshold: float = CONTAINMEN
     holds at least the share ``threshold`` of the distinct words."""
     notices = [(i, label, sorted(set(words.split()))) for i, (label, words) in enumerate(NOTICES)]
     known = F.array(*map(F.lit, sorted({w for _, _, words in notices for w in words})))
-    lines = docs.select("doc_id", F.explode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("block"))
+    cut = docs.select("doc_id", F.explode(F.split("text", BLOCK_END)).alias("block"))
     blocks = work.write(
-        lines.select("doc_id", F.array_intersect(known, F.split(spaced_words(F.col("block")), " ")).alias("tokens"))
+        cut.select("doc_id", F.array_intersect(known, F.split(spaced_words(F.col("block")), " ")).alias("tokens"))
         .where(F.size("tokens") > 0),
         "blocks",
     )
