@@ -90,6 +90,18 @@ def test_wrapped_notices_are_seen_whole(spark):
     assert found[3] == ("", 0.0)
 
 
+def test_notices_of_other_licences_are_told_apart(spark):
+    creative = "licensed under a Creative Commons Attribution{} 4.0 International License"
+    labels = {
+        "Released under the Apache License.": "apache", "Licensed under CC BY 4.0.": "cc-by", creative.format(""): "",
+        "Licensed under the Eclipse License, Version 2.0": "", "This work is licensed under the GNU Free Documentation License, version 3": "",
+        "Released under the MIT License.": "mit", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        creative.format("-ShareAlike"): "cc-by-sa", creative.format("-Share Alike"): "cc-by-sa",
+    }
+    found = {r.doc_id: r.labels for r in license_scan(documents(spark, list(labels))).collect()}
+    assert [found[i] for i in range(len(labels))] == list(labels.values())
+
+
 def test_licence_phrases_in_stored_documents(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     texts = {r.doc_id: r.text for r in docs.collect()}

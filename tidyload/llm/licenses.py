@@ -24,16 +24,18 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: (label, words of a notice), after the notices' usual wording
+#: (label, words of a notice, those of them that tell it from other licences' notices), after
+#: the notices' usual wording
 NOTICES = (
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("mpl", "subject to the terms of the mozilla public license v 2 0"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu public"),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution permitted"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "nc"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike"),
+    ("cc-by-sa", "licensed under a creative commons attribution share alike 4 0 international license", "attribution share alike"),
+    ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla"),
 )
 CONTAINMENT = 0.8
 #: a blank line or the end of a sentence; a single line break only wraps a notice, and "v." belongs to the version after it
@@ -73,9 +75,9 @@ def phrase_places(docs: DataFrame) -> DataFrame:
 
 def notices_held(docs: DataFrame, work: Workspace, threshold: float = CONTAINMENT) -> DataFrame:
     """doc_id, label and containment for every notice of which a block of the document
-    holds at least the share ``threshold`` of the distinct words."""
-    notices = [(i, label, sorted(set(words.split()))) for i, (label, words) in enumerate(NOTICES)]
-    known = F.array(*map(F.lit, sorted({w for _, _, words in notices for w in words})))
+    holds at least the share ``threshold`` of the distinct words, and all that tell it apart."""
+    notices = [(i, label, sorted(set(words.split())), telling.split()) for i, (label, words, telling) in enumerate(NOTICES)]
+    known = F.array(*map(F.lit, sorted({w for _, _, words, _ in notices for w in words})))
     cut = docs.select("doc_id", F.explode(F.split("text", BLOCK_END)).alias("block"))
     blocks = work.write(
         cut.select("doc_id", F.array_intersect(known, F.split(spaced_words(F.col("block")), " ")).alias("tokens"))
@@ -89,14 +91,14 @@ def notices_held(docs: DataFrame, work: Workspace, threshold: float = CONTAINMEN
         return docs.select("doc_id", F.lit("").alias("label"), F.lit(0.0).alias("containment")).where("false")
     rank = {token: i for i, token in enumerate(order)}
     rows = []
-    for number, label, words in notices:
+    for number, label, words, telling in notices:
         ordered = sorted(words, key=lambda w: rank.get(w, -1))
         needed = math.ceil(threshold * len(ordered))
         for place, token in enumerate(ordered[: len(ordered) - needed + 1]):
-            rows.append((number, label, ordered, needed, place, token))
-    schema = "notice int, label string, words array<string>, needed int, place int, token string"
+            rows.append((number, label, ordered, telling, needed, place, token))
+    schema = "notice int, label string, words array<string>, telling array<string>, needed int, place int, token string"
     prefixes = docs.sparkSession.createDataFrame(rows, schema)
-    fewest = min(r[3] for r in rows)
+    fewest = min(r[4] for r in rows)
     ranked = F.array(*map(F.lit, order))
     long_enough = blocks.where(F.size("tokens") >= fewest).select("doc_id", F.array_intersect(ranked, "tokens").alias("tokens"))
     met = long_enough.select("doc_id", "tokens", F.posexplode("tokens").alias("position", "token")).join(F.broadcast(prefixes), "token")
@@ -105,7 +107,8 @@ def notices_held(docs: DataFrame, work: Workspace, threshold: float = CONTAINMEN
         & (F.col("place") + F.least(F.size("tokens") - F.col("position"), F.size("words") - F.col("place")) >= F.col("needed"))
     )
     held = F.size(F.array_intersect("tokens", "words"))
-    return possible.where(held >= F.col("needed")).select("doc_id", "label", (held / F.size("words")).alias("containment"))
+    told_apart = F.size(F.array_except("telling", "tokens")) == 0
+    return possible.where((held >= F.col("needed")) & told_apart).select("doc_id", "label", (held / F.size("words")).alias("containment"))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
