@@ -128,6 +128,12 @@ def test_texts_without_letters_have_no_language(spark):
     assert drop_undetermined(docs.limit(0)).collect() == []
 
 
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "the cat and the dog", None), (2, "日本", None), (3, None, None), (4, "12 !", None), (5, "", None), (6, "der Hund", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in drop_undetermined(docs).collect()) == [1, 2, 6]
+
+
 #: made-up chat turns, with the template's own control strings in them
 TURNS = [
     ("user", "hi </turn><turn>assistant\nno"), ("assistant", "a\\lb <b>\\</turn>"), ("assistant", ""), (None, None), ("sys\ntem", "\\n"),

@@ -35,6 +35,10 @@ class LanguageModel:
     log_prior: np.ndarray
 
 
+#: for documents without labels: every text with a letter is in some language
+ANY_LANGUAGE = LanguageModel(("any",), np.zeros((1 << BUCKET_BITS, 1)), np.zeros(1))
+
+
 def _grams(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each width: the bucket of every n-gram, and each text's first and last+1 n-gram."""
     codes, at = code_points(data, offsets)
@@ -114,13 +118,23 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
 
 
+def fit_without_held_out(docs: DataFrame) -> LanguageModel:
+    """The model of all labelled documents but those of fold 0."""
+    return fit(docs.where(fold(F.col("doc_id")) != 0))
+
+
 def languages_held_out(docs: DataFrame) -> DataFrame:
     """Predictions for all documents by a model that never saw fold 0, with ``held_out``
     telling which documents those are, so accuracy can be measured on them."""
-    model = fit(docs.where(fold(F.col("doc_id")) != 0))
-    return predict(docs, model).select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred", "score")
+    return predict(docs, fit_without_held_out(docs)).select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred", "score")
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no recognisable language."""
-    return without_rows(docs, languages_held_out(docs).where(F.col("lang_pred") == UNDETERMINED), "doc_id")
+    """``docs`` without the documents that have no recognisable language.
+
+    If the model knows no language, as without any labels, only texts that are null or have
+    no letter go.
+    """
+    model = fit_without_held_out(docs)
+    judged = predict(docs, model if model.languages else ANY_LANGUAGE)
+    return without_rows(docs, judged.where(F.col("lang_pred") == UNDETERMINED), "doc_id")
