@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidyload.llm.chat import canonical_records, canonical_turns, chat_digests, format_chats, read_back
-from tidyload.llm.language import drop_undetermined, fit, languages_held_out, predict
+from tidyload.llm.language import drop_undetermined, fit, languages_held_out, predict, sample_shares
 from tidyload.llm.licenses import PHRASES, license_scan
 from tidyload.llm.sentence_pieces import differences, encode_documents
 from tidyload.llm.token_counts import token_counts
@@ -134,6 +134,14 @@ def test_documents_without_labels_are_kept(spark):
     assert sorted(r.doc_id for r in drop_undetermined(docs).collect()) == [1, 2, 6]
 
 
+def test_rare_languages_are_learnt_from_a_bounded_sample(spark):
+    rows = [(i, f"the cat and the dog at the station {i}", "en") for i in range(2000)] + [(i, "a kutya meg a macska", "hu") for i in range(2000, 2004)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict(docs, fit(docs, limit=40)).groupBy("lang_pred").count().collect()
+    assert {r.lang_pred: r["count"] for r in found} == {"en": 2000, "hu": 4}
+    assert sample_shares({"a": 100, "b": 4, "c": 72}, 40) == {"a": 0.18, "b": 1.0, "c": 0.25}
+
+
 #: made-up chat turns, with the template's own control strings in them
 TURNS = [
     ("user", "hi </turn><turn>assistant\nno"), ("assistant", "a\\lb <b>\\</turn>"), ("assistant", ""), (None, None), ("sys\ntem", "\\n"),

@@ -21,7 +21,7 @@ from tidyload.llm.joins import without_rows
 UNDETERMINED = "und"
 WIDTHS = (1, 2, 3)
 BUCKET_BITS = 16
-#: documents that the model is fitted on at most, chosen by a hash of their id
+#: documents that the model is fitted on at most, chosen per language by a hash of their id
 TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1
 #: bytes of text scored at once, which bounds a task's memory
@@ -48,18 +48,29 @@ def _grams(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray) -> It
         yield buckets, np.minimum(at[:-1], len(buckets)), np.minimum(np.maximum(at[1:] - width + 1, at[:-1]), len(buckets))
 
 
+def sample_shares(sizes: dict[str, int], limit: int) -> dict[str, float]:
+    """The share of each group to take so that all take ``limit`` rows together at most:
+    small groups are taken whole, and the others have equal parts of what is left."""
+    shares, left = {}, float(limit)
+    for done, (name, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        taken = min(size, left / (len(sizes) - done))
+        shares[name], left = taken / size, left - taken
+    return shares
+
+
 def fit(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit the model on (doc_id, text, lang) rows; rows with a null lang are ignored.
 
-    Above ``limit`` rows, a share of them by a hash of the id is used, ``limit`` in
-    expectation. No rows give a model without languages.
+    Above ``limit`` rows, a share of each language by a hash of the id is used, ``limit`` in
+    all in expectation; rare languages are used whole. No rows give a model without languages.
     """
     labelled = labelled.where("lang is not null")
     per_language = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy("lang").collect()
     languages = tuple(r["lang"] for r in per_language)
     total = sum(r["n"] for r in per_language)
-    share = min(1.0, limit / max(total, 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    below = [(name, round(share * 1_000_000)) for name, share in sample_shares({r["lang"]: r["n"] for r in per_language}, limit).items()]
+    shares = labelled.sparkSession.createDataFrame(below, "lang string, below long")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("below"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SubstringHashes(0x110000)
