@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm import embedding_dedup, exact_dedup, language, licenses, near_dedup, packing, repeats, sentence_pieces, token_counts
+from tidyload.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    repeats,
+    sentence_pieces,
+    shared_passages,
+    token_alignment,
+    token_counts,
+)
 from tidyload.sources.tables import read_table
 
 
@@ -65,3 +77,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     of its ids in place of the ids."""
     encoded = sentence_pieces.encode_documents(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "round_trip")
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies are linked in every document, with a digest of the
+    groups in place of the groups."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = token_alignment.align_tokens(
+        read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest
+    )
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def shared_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages of 50 words that earlier documents have takes from every
+    document, with a digest of what is left."""
+    cut = shared_passages.remove_shared_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

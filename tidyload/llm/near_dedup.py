@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.llm.arrays import SubstringHashes, mix, text_slices
+from tidyload.llm.arrays import SubstringHashes, mix, text_slices, word_bounds
 from tidyload.llm.cells import compare, deal_to_cells, meets, stars
 from tidyload.llm.components import connected_components
 from tidyload.llm.joins import join_counted, without_rows
@@ -42,13 +42,7 @@ def shingle_sets(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray,
     shingle; a text without words gives an empty set.
     """
     hashes.load(data)
-    inside = np.ones(len(data) + 2, bool)
-    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    body = inside[1:-1]
-    starts = np.flatnonzero(body & (~inside[:-2] | edge[:-1]))
-    ends = np.flatnonzero(body & (~inside[2:] | edge[1:])) + 1
+    starts, ends = word_bounds(data, offsets)
     word = hashes.of(starts, ends)
     weights = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
     count = max(0, len(word) - words + 1)
