@@ -18,6 +18,8 @@ CASES = {
     "confirmed_by_patient": jobs.confirmed_by_patient,
     "count_by": jobs.count_by,
     "appointments_by_day": jobs.appointments_by_day,
+    "appointment_summary_cube": jobs.appointment_summary_cube,
+    "booking_revision_history": jobs.booking_revision_history,
     "status_counts_by_doctor": jobs.status_counts_by_doctor,
     "doctors_without_appointments": jobs.doctors_without_appointments,
     "cancelled_by_doctor_in_window": jobs.cancelled_by_doctor_in_window,

@@ -25,7 +25,7 @@ from tidyload.functions import (
 from tidyload.operators import changes, cleaning, integrity, ordering, reports
 from tidyload.plans import appointments as appt
 from tidyload.plans.validation import validation_report as _validation_report
-from tidyload.plans import loading
+from tidyload.plans import history, loading
 from tidyload.sinks.csv import read_csv_lines, write_csv_snapshot
 from tidyload.sinks.folders import materialize, run_folder
 from tidyload.sources import xlsx
@@ -358,6 +358,15 @@ def patient_appointment_history(spark: SparkSession, tables: str) -> DataFrame:
     return reports.patient_appointment_history(appointments_table(spark, tables))
 
 
+def appointment_summary_cube(spark: SparkSession, tables: str) -> DataFrame:
+    # read three times: to find first visits, and to count
+    return reports.appointment_summary_cube(materialize(appointments_table(spark, tables), "summary-cube"))
+
+
+def booking_revision_history(spark: SparkSession, tables: str) -> DataFrame:
+    return history.booking_revisions(bookings(spark, tables))
+
+
 def appointments_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return reports.appointments_by_day(appointments_table(spark, tables))
 

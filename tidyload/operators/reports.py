@@ -213,3 +213,27 @@ def patient_appointment_history(appts: DataFrame) -> DataFrame:
         (F.col("day") - F.col("previous_day")).cast("long").alias("days_since_previous"),
         "previous_booking_id",
     )
+
+
+def appointment_summary_cube(appts: DataFrame) -> DataFrame:
+    """Confirmed and cancelled appointments and different patients, by month, doctor and
+    patient segment, with every subtotal; null in a column means all its values together.
+
+    A patient's first appointment (earliest day, then lowest booking id) is of the segment
+    'new', all later ones are 'returning'. The first ones are found by an aggregate and
+    matched back by booking id, so a patient with very many appointments is never gathered.
+    """
+    first = appts.groupBy("patient_id").agg(F.min("booking_date").alias("booking_date"))
+    first = (
+        appts.select("patient_id", "booking_date", "booking_id").join(first, ["patient_id", "booking_date"])
+        .groupBy("patient_id").agg(F.min("booking_id").alias("booking_id")).select("booking_id", F.lit("new").alias("patient_segment"))
+    )
+    segmented = appts.join(first, "booking_id", "left").select(
+        F.trunc("booking_date", "month").alias("month"), "doctor_id", F.coalesce("patient_segment", F.lit("returning")).alias("patient_segment"),
+        "patient_id", "status",
+    )
+    return segmented.cube("month", "doctor_id", "patient_segment").agg(
+        F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
+        F.count_distinct("patient_id").alias("patients"),
+    )

@@ -142,7 +142,11 @@ def earliest_bookings(raw: DataFrame, vocabulary: Mapping[str, str] | None = Non
 
 def clean_appointments(raw: DataFrame, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
     """The clean appointments fact table: typed, valid, one row per booking."""
-    survivors = earliest_bookings(raw, vocabulary)
+    return without_source(earliest_bookings(raw, vocabulary))
+
+
+def without_source(survivors: DataFrame) -> DataFrame:
+    """:func:`earliest_bookings` in the columns of the clean table."""
     return survivors.select(
         "booking_id", "patient_id", "doctor_id", to_calendar_date("booking_ts").alias("booking_date"), "status"
     )
