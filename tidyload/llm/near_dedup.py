@@ -3,12 +3,15 @@
 One hash function orders all word shingles; a document's sketch is its k smallest hashes.
 
 1. Documents with the same shingle set form a class; one of each class goes on.
-2. Inverted lists of the sketch values give the overlaps. Values in few documents pair
-   these documents, and the share of common values among the smallest of both sketches
-   estimates the similarity. Documents made up largely of values that many documents hold
-   are joined through the smallest of these values instead of in pairs.
-3. Connected candidates are compared exactly, by full sets, in cells of bounded size, and
-   the confirmed links are followed to components.
+2. Inverted lists of the sketch values give the overlaps. Values in few documents pair these
+   documents. Of the values that many documents hold, each pairs its documents with one of
+   them, its centre, so that the pairs grow in number with the documents.
+3. The k smallest values of both sketches together estimate a pair's similarity: the share
+   that both hold. Pairs far below the threshold are dropped, the others are compared by
+   their full sets.
+4. Pairs around a centre may still be missing. A group of documents joined through centres
+   mostly is one component by now; only its other documents are compared with the whole group,
+   by full sets, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.llm.arrays import SubstringHashes, mix, text_slices, word_bounds
@@ -33,6 +36,8 @@ SHORT_LIST = 16
 RARE_KEYS = 12
 COMMON_KEYS = 6
 SET_COLUMNS = 4096
+#: how far below the threshold an estimate may lie: about five standard errors
+MARGIN = 0.36
 
 
 def shingle_sets(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -78,23 +83,21 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, candidate group and the whole shingle set as packed 64-bit hashes."""
+    """doc_id and the whole shingle set as packed 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SubstringHashes(256, fold_case=True)
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 found = [s.tobytes() for s in shingle_sets(hashes, data, offsets, words)]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[rows], "candidates": batch.column("candidates")[rows],
-                    "shingles": pa.array(found, pa.binary()),
-                })
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")[rows], "shingles": pa.array(found, pa.binary())})
 
-    return docs.select("doc_id", "text", "candidates").mapInArrow(run, "doc_id long, candidates long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
 def candidate_links(classes: DataFrame, work: Workspace) -> DataFrame:
-    """(a, b) links that join all documents which may be similar enough."""
+    """(a, b, central) links that join all documents which may be similar enough; central
+    ones lead to the centre b of a common value."""
     values = classes.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = work.write(values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared-values")
     held = values.join(shared, "value").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("value", "holders"))).alias("held"))
@@ -111,10 +114,42 @@ def candidate_links(classes: DataFrame, work: Workspace) -> DataFrame:
     a = keys.select(F.col("doc_id").alias("a"), F.col("slots").alias("a_slots"), F.explode("rare").alias("value"))
     b = keys.select(F.col("doc_id").alias("b"), F.col("slots").alias("b_slots"), F.explode("rare").alias("value"))
     overlaps = a.join(b, "value").where("a < b").groupBy("a", "b", "a_slots", "b_slots").agg(F.count(F.lit(1)).alias("overlap"))
-    similar = overlaps.where(F.col("overlap") >= 0.3 * F.least("a_slots", "b_slots")).select("a", "b")
+    similar = overlaps.where(F.col("overlap") >= 0.3 * F.least("a_slots", "b_slots")).select("a", "b", F.lit(False).alias("central"))
     through = keys.select(F.col("doc_id").alias("a"), F.explode("common").alias("value"))
     centres = work.write(through.groupBy("value").agg(F.min("a").alias("b")), "centres")
-    return similar.unionByName(through.join(centres, "value").where("a <> b").select("a", "b").distinct())
+    central = through.join(centres, "value").where("a <> b").select("a", "b", F.lit(True).alias("central")).distinct()
+    return similar.unionByName(central)
+
+
+def union_estimate(a: str, b: str) -> Column:
+    """The similarity of two sets by their sketches: of the smallest values of the union, as
+    many as a sketch has, the share that both sets hold."""
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
+
+
+def likely_pairs(links: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The links whose estimate is not far below the threshold; of a document's central ones,
+    only the best."""
+    sketches = classes.select("doc_id", "sketch")
+    of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch"))
+    estimated = links.join(of("a"), "a").join(of("b"), "b").select("a", "b", "central", union_estimate("a_sketch", "b_sketch").alias("estimate"))
+    likely = estimated.where(F.col("estimate") >= percent / 100 - MARGIN)
+    best = likely.where("central").groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b")
+    return likely.where("not central").select("a", "b").unionByName(best).distinct()
+
+
+def _similar(percent: int):
+    """Keeps the pairs of sets that are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*([np.frombuffer(s.as_buffer(), np.int64) for s in batch.column(side)] for side in ("a_set", "b_set")))
+            common = [(len(a) + len(b), len(np.intersect1d(a, b, assume_unique=True))) for a, b in sets]
+            linked = pa.array([100 * both >= percent * (total - both) for total, both in common], pa.bool_())
+            yield batch.select(["a", "b"]).filter(linked)
+
+    return run
 
 
 def _linked_sets(percent: int):
@@ -142,6 +177,18 @@ def _linked_sets(percent: int):
     return links
 
 
+def _centred_groups(links: DataFrame, work: Workspace) -> DataFrame:
+    """doc_id and group (``candidates``) of documents joined by links, where a centre is among
+    them: there, not every pair has a link of its own."""
+    found = connected_components(links, work, "candidates")
+    whole = found.select(F.col("node").alias("doc_id"), F.col("component").alias("candidates")).unionByName(
+        found.select(F.col("component").alias("doc_id"), F.col("component").alias("candidates")).distinct()
+    )
+    central = links.where("central").select(F.col("a").alias("doc_id")).distinct()
+    centred = whole.join(central, "doc_id", "left_semi").select("candidates").distinct()
+    return work.write(whole.join(centred, "candidates", "left_semi"), "candidate-groups")
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -157,16 +204,25 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes"
     )
     one_each = found.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    candidates = connected_components(candidate_links(one_each, work), work, "candidates")
-    grouped = work.write(
-        candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("candidates"))
-        .unionByName(candidates.select(F.col("component").alias("doc_id"), F.col("component").alias("candidates")).distinct()),
-        "candidate-groups",
+    links = work.write(candidate_links(one_each, work), "candidate-links")
+    pairs = work.write(likely_pairs(links, one_each, percent), "pairs")
+    groups = _centred_groups(links, work)
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(groups.select("doc_id")).distinct()
+    sets = work.write(full_sets(join_counted(docs.select("doc_id", "text"), work.write(asked, "asked"), "doc_id"), words), "shingle-sets")
+    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
+    linked = work.write(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar(percent), "a long, b long"), "linked-pairs")
+    first = connected_components(linked, work, "first").withColumnsRenamed({"node": "doc_id", "component": "label"})
+    labelled = groups.join(first, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    largest = labelled.groupBy("candidates", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("candidates").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest")
     )
-    sets = work.write(full_sets(join_counted(docs.select("doc_id", "text"), grouped, "doc_id"), words), "shingle-sets")
-    links = compare(deal_to_cells(sets, "candidates", "doc_id", work, "cells"), _linked_sets(percent), "a long, b long")
-    components = connected_components(links, work, "links")
-    work.drop("shingle-sets", "shared-values", "keys", "centres")
+    placed = work.write(labelled.join(largest, "candidates").select("doc_id", "candidates", (F.col("label") == F.col("largest")).alias("settled")), "placed")
+    open_groups = placed.where("not settled").select("candidates").distinct()
+    left = sets.join(placed.join(open_groups, "candidates", "left_semi"), "doc_id")
+    cells = deal_to_cells(left, "candidates", "doc_id", work, "cells", F.col("settled"))
+    others = compare(cells, _linked_sets(percent), "a long, b long")
+    components = connected_components(linked.unionByName(others), work, "links")
+    work.drop("shingle-sets", "shared-values", "keys", "centres", "candidate-links", "pairs", "asked")
     named = found.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     named = named.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     component = F.coalesce("component", "class_id")

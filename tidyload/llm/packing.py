@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.stack(cells, axis=1), GRID_BITS)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(spec: str) -> Tokenizer:
+    """One tokenizer for all tasks that a worker process runs."""
+    return Tokenizer.from_str(spec)
+
+
 def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, curve key, doc_tokens and the ids with the end-of-document id, packed in 16 bits
     each where the vocabulary allows it, else in 32."""
@@ -71,7 +78,7 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads hold memory each
-        model = Tokenizer.from_str(shared.value)
+        model = _tokenizer(shared.value)
         narrow = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
         added = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
         names, numbers = list(added), np.array(list(added.values()), np.int64)

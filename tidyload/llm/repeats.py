@@ -138,7 +138,7 @@ def _runs(repeated: np.ndarray, windows: np.ndarray) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that touch or overlap as one; they come sorted, one list per document."""
     for batch in batches:
         lists = batch.column("spans")
@@ -214,7 +214,7 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     placed = shared.join(runs.select("content", pairs.alias("run")), "content")
     span = F.struct((F.col("start") + F.col("run.a")).alias("first"), (F.col("start") + F.col("run.b") + length - 1).alias("end"))
     spans_of = placed.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    out = work.write(spans_of.mapInArrow(_merged, "doc_id long, spans array<struct<first: long, end: long>>"), "spans")
+    out = work.write(spans_of.mapInArrow(merged_spans, "doc_id long, spans array<struct<first: long, end: long>>"), "spans")
     work.drop("shared", "kinds", "sizes", "wanted", "passages", "within-shards", "runs", "window-lists", "hits")
     return out
 

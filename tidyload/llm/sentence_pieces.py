@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from tidyload.llm.pretokens import PieceIds, encode_pieces, joined_codes, take_r
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+#: threads that encode a batch; each holds memory of its own
+THREADS = 2
+#: bytes of text encoded at once, which bounds a task's memory
+ENCODED_BYTES = 1 << 18
 
 
 def _number(data: bytes, at: int) -> tuple[int, int]:
@@ -133,12 +138,19 @@ class SentencePieceModel:
         return np.frombuffer(b"".join(texts), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
 
 
+@lru_cache(maxsize=1)
+def _rebuilt(data: bytes) -> tuple[SentencePieceModel, Tokenizer]:
+    """One model for all tasks that a worker process runs: the merges take long to rebuild."""
+    model = SentencePieceModel.parse(data)
+    return model, model.tokenizer()
+
+
 class Encoder:
     """Encodes and decodes lists of texts with one model."""
 
     def __init__(self, data: bytes):
-        self.model = SentencePieceModel.parse(data)
-        self._normalise, self._tokenizer = self.model.normaliser().normalize_str, self.model.tokenizer()
+        self.model, self._tokenizer = _rebuilt(data)
+        self._normalise = self.model.normaliser().normalize_str
         self._words = self.model.splits_at_marks()
         self._ids = PieceIds(lambda texts: encode_pieces(self._tokenizer, texts))
         self._bytes, self._at = self.model.token_bytes()
@@ -184,11 +196,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(THREADS)}
         encoder = Encoder(shared.value)
         skip = int(encoder.model.dummy_prefix)
         for batch in batches:
-            for rows, _, _ in text_slices(batch, "text"):
+            for rows, _, _ in text_slices(batch, "text", ENCODED_BYTES):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
                 ids, at = encoder.encode(texts)
                 packed = ids.astype("<u4")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidyload.llm.arrays import SubstringHashes, mix, text_slices, word_bounds
 from tidyload.llm.joins import join_counted
+from tidyload.llm.repeats import merged_spans
 from tidyload.sinks.folders import Workspace
 
 #: after so many rounds a symbol stands for three words on average
@@ -165,13 +166,9 @@ def stretches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start int, windows int, key long, content long")
 
 
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-
 def shared_spans(docs: DataFrame, width: int, work: Workspace) -> DataFrame:
     """doc_id and spans (first word, word after the last) of all windows that start in an
-    earlier document too; spans may overlap."""
+    earlier document too; spans of a document neither overlap nor touch."""
     found = work.write(stretches(docs, width), "stretches")
     met_again = work.write(
         found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("key"), "met-again"
@@ -182,7 +179,10 @@ def shared_spans(docs: DataFrame, width: int, work: Workspace) -> DataFrame:
     several = work.write(kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key"), "several")
     placed = work.write(shared.join(kinds, ["key", "content"]).select("doc_id", "start", "windows", "key", "first_doc"), "placed")
     work.drop("shared", "kinds")
-    later = placed.where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("windows") + width - 1).alias("end"))
+    span = lambda windows: F.struct(
+        F.col("start").cast("long").alias("first"), (F.col("start") + windows + width - 1).cast("long").alias("end")
+    ).alias("span")
+    later = placed.where("doc_id > first_doc").select("doc_id", span(F.col("windows")))
     wanted = work.write(
         join_counted(placed.where("doc_id = first_doc"), several, "key", "left_semi")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("wanted")),
@@ -213,10 +213,9 @@ def shared_spans(docs: DataFrame, width: int, work: Workspace) -> DataFrame:
         .where("first_doc < most").select("window", "first_doc"),
         "firsts",
     )
-    single_spans = join_counted(windows, firsts, "window").where("doc_id > first_doc").select(
-        "doc_id", "start", (F.col("start") + width).alias("end")
-    )
-    out = work.write(_spans_by_document(later.unionByName(single_spans)), "spans")
+    early = join_counted(windows, firsts, "window").where("doc_id > first_doc").select("doc_id", span(F.lit(1)))
+    listed = later.unionByName(early).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    out = work.write(listed.mapInArrow(merged_spans, "doc_id long, spans array<struct<first: long, end: long>>"), "spans")
     work.drop("placed", "several", "wanted", "windows", "firsts")
     return out
 
@@ -242,7 +241,7 @@ def remove_shared_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                 listed = batch.column("spans")[rows].fill_null([])
                 owner = np.repeat(at[:-1], pa.compute.list_value_length(listed).to_numpy())
                 flat = listed.flatten()
-                change = np.bincount(flat.field("start").to_numpy() + owner, minlength=len(starts) + 1)
+                change = np.bincount(flat.field("first").to_numpy() + owner, minlength=len(starts) + 1)
                 change -= np.bincount(flat.field("end").to_numpy() + owner, minlength=len(starts) + 1)
                 stays = np.cumsum(change)[:-1] == 0
                 shown = np.zeros(len(data) + 1, np.int8)
