@@ -100,7 +100,7 @@ class SubstringHashes:
         if fold_case:
             codes[65:91] += np.uint64(32)
         self._values = mix(codes + np.uint64(_MULTIPLIER))
-        self._up = self._down = np.ones(1, np.uint64)
+        self._up = self._down = np.zeros(0, np.uint64)
 
     def load(self, data: np.ndarray) -> None:
         if len(self._up) <= len(data):
