@@ -19,28 +19,34 @@ from tidyload.sinks.folders import Workspace
 CELL = ("cell_group", "cell_row", "cell_column")
 
 
-def _block_count(members: Column) -> Column:
-    """Up to 24 blocks of 96 rows, then blocks grow to 1024 rows, then their number grows."""
-    return F.greatest(F.least(F.ceil(members / 96), F.lit(24)), F.ceil(members / 1024)).cast("int")
+def _block_count(members: Column, rows: int) -> Column:
+    """Up to 24 blocks of ``rows`` rows, then blocks grow to 1024 rows, then their number grows."""
+    return F.greatest(F.least(F.ceil(members / rows), F.lit(24)), F.ceil(members / 1024)).cast("int")
 
 
-def deal_to_cells(rows: DataFrame, group: str, key: str, work: Workspace, name: str, settled: Column | None = None) -> DataFrame:
+def deal_to_cells(
+    rows: DataFrame, group: str, key: str, work: Workspace, name: str, settled: Column | None = None, all_open: bool = True,
+    block_rows: int = 96,
+) -> DataFrame:
     """``rows`` once per cell, with the cell (three columns), the row's ``block`` in its
     group, sorted so that a cell's rows follow one another in one partition.
 
     Groups of one row are left out. Rows that are ``settled`` need not meet one another: they
     have blocks of their own, which meet only those of the others, and groups without others
-    are left out too.
+    are left out too. Without ``all_open`` the others meet settled rows only.
     """
     rows = rows.withColumn("_settled", F.lit(False) if settled is None else settled)
     sizes = rows.groupBy(group).agg(F.count_if(~F.col("_settled")).alias("open"), F.count_if("_settled").alias("closed"))
     sizes = work.write(sizes.where("open > 0 and open + closed > 1"), f"{name}-sizes")
-    counted = {"blocks": _block_count(F.col("open")), "closed_blocks": _block_count(F.col("closed"))}
+    counted = {"blocks": _block_count(F.col("open"), block_rows), "closed_blocks": _block_count(F.col("closed"), block_rows)}
     placed = rows.join(sizes, group).withColumns(counted)
     nth = lambda blocks: F.pmod(F.xxhash64(key), F.greatest(F.lit(1), blocks)).cast("int")
     placed = placed.withColumn("block", F.when(F.col("_settled"), F.col("blocks") + nth(F.col("closed_blocks"))).otherwise(nth(F.col("blocks"))))
-    met = F.when(F.col("_settled"), F.col("blocks")).otherwise(F.col("blocks") + F.col("closed_blocks"))
-    other = F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
+    if not all_open:
+        placed = placed.where("closed > 0")
+    first = F.when(F.col("_settled") | F.lit(all_open), F.lit(0)).otherwise(F.col("blocks"))
+    end = F.when(F.col("_settled"), F.col("blocks")).otherwise(F.col("blocks") + F.col("closed_blocks"))
+    other = F.explode(F.sequence(first, end - 1)).alias("other")
     dealt = placed.select(F.col(group).alias(CELL[0]), *[c for c in rows.columns if c not in (group, "_settled")], "block", other)
     dealt = dealt.withColumn(CELL[1], F.least("block", "other")).withColumn(CELL[2], F.greatest("block", "other")).drop("other")
     return dealt.repartition(*CELL).sortWithinPartitions(*CELL)

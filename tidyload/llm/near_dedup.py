@@ -9,9 +9,9 @@ One hash function orders all word shingles; a document's sketch is its k smalles
 3. The k smallest values of both sketches together estimate a pair's similarity: the share
    that both hold. Pairs far below the threshold are dropped, the others are compared by
    their full sets.
-4. Pairs around a centre may still be missing. A group of documents joined through centres
-   mostly is one component by now; only its other documents are compared with the whole group,
-   by full sets, in cells of bounded size.
+4. Pairs around a centre may still be missing. Of a group of documents joined through centres,
+   most are in one component by now. The others are compared with a few members of it, and
+   those still outside with the whole group, by full sets, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.llm.arrays import SubstringHashes, mix, text_slices, word_bounds
@@ -38,6 +38,10 @@ COMMON_KEYS = 6
 SET_COLUMNS = 4096
 #: how far below the threshold an estimate may lie: about five standard errors
 MARGIN = 0.36
+#: members of a group's largest component that its other documents are compared with first
+PIVOTS = 64
+#: sets of one block in the comparison of whole groups
+SET_BLOCK = 512
 
 
 def shingle_sets(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -189,6 +193,18 @@ def _centred_groups(links: DataFrame, work: Workspace) -> DataFrame:
     return work.write(whole.join(centred, "candidates", "left_semi"), "candidate-groups")
 
 
+def _open_groups(groups: DataFrame, linked: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """The groups that the links found so far do not make one component: doc_id, group and
+    ``settled``, whether the document is in the group's largest component."""
+    labels = connected_components(linked, work, name).withColumnsRenamed({"node": "doc_id", "component": "label"})
+    labelled = work.write(groups.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), f"{name}-labels")
+    parts = labelled.groupBy("candidates", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("candidates").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("parts")
+    )
+    settled = (F.col("label") == F.col("largest")).alias("settled")
+    return work.write(labelled.join(parts.where("parts > 1"), "candidates").select("doc_id", "candidates", settled), f"{name}-open")
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -211,16 +227,15 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = work.write(full_sets(join_counted(docs.select("doc_id", "text"), work.write(asked, "asked"), "doc_id"), words), "shingle-sets")
     of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
     linked = work.write(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar(percent), "a long, b long"), "linked-pairs")
-    first = connected_components(linked, work, "first").withColumnsRenamed({"node": "doc_id", "component": "label"})
-    labelled = groups.join(first, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    largest = labelled.groupBy("candidates", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("candidates").agg(
-        F.max(F.struct("n", "label"))["label"].alias("largest")
-    )
-    placed = work.write(labelled.join(largest, "candidates").select("doc_id", "candidates", (F.col("label") == F.col("largest")).alias("settled")), "placed")
-    open_groups = placed.where("not settled").select("candidates").distinct()
-    left = sets.join(placed.join(open_groups, "candidates", "left_semi"), "doc_id")
-    cells = deal_to_cells(left, "candidates", "doc_id", work, "cells", F.col("settled"))
-    others = compare(cells, _linked_sets(percent), "a long, b long")
+    dealt = {"group": "candidates", "key": "doc_id", "work": work, "settled": F.col("settled"), "block_rows": SET_BLOCK}
+    placed = _open_groups(groups, linked, work, "first")
+    by_chance = Window.partitionBy("candidates", "settled").orderBy(F.xxhash64("doc_id"), "doc_id")
+    some = placed.where("settled").withColumn("nth", F.row_number().over(by_chance)).where(F.col("nth") <= PIVOTS).drop("nth")
+    asked = sets.join(placed.where("not settled").unionByName(some), "doc_id")
+    met = compare(deal_to_cells(asked, name="pivot-cells", all_open=False, **dealt), _linked_sets(percent), "a long, b long")
+    linked = linked.unionByName(work.write(met, "pivot-links"))
+    left = sets.join(_open_groups(groups, linked, work, "second"), "doc_id")
+    others = compare(deal_to_cells(left, name="cells", **dealt), _linked_sets(percent), "a long, b long")
     components = connected_components(linked.unionByName(others), work, "links")
     work.drop("shingle-sets", "shared-values", "keys", "centres", "candidate-links", "pairs", "asked")
     named = found.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
