@@ -10,8 +10,9 @@ One hash function orders all word shingles; a document's sketch is its k smalles
    that both hold. Pairs far below the threshold are dropped, the others are compared by
    their full sets.
 4. Pairs around a centre may still be missing. Of a group of documents joined through centres,
-   most are in one component by now. The others are compared with a few members of it, and
-   those still outside with the whole group, by full sets, in cells of bounded size.
+   most are in one component by now. The others are compared with a few members of it. Those
+   still outside meet the whole group in cells of bounded size: first by their sketches, then,
+   where the estimate leaves a chance, by their full sets.
 """
 
 from __future__ import annotations
@@ -156,25 +157,53 @@ def _similar(percent: int):
     return run
 
 
+def _with_likely_partners(percent: int):
+    """The documents of a cell that the union estimate finds near enough to another one."""
+
+    def run(cell: pa.Table) -> pa.RecordBatch:
+        ids = cell.column("doc_id").to_numpy()
+        sketches = [s.values.to_numpy() for s in cell.column("sketch")]
+        least = percent / 100 - MARGIN
+        # the values that count for the estimate are among those that both sketches hold
+        sizes = np.array([len(s) for s in sketches])
+        common = _common_values(sketches)
+        a, b = np.nonzero(meets(cell) & (common >= least * np.minimum(sizes[:, None], sizes[None, :])))
+        found = np.zeros(len(ids), bool)
+        for i, j in zip(a.tolist(), b.tolist()):
+            if not (found[i] and found[j]):
+                union = np.union1d(sketches[i], sketches[j])[:SKETCH]
+                both = np.isin(union, sketches[i]) & np.isin(union, sketches[j])
+                if both.mean() >= least:
+                    found[i] = found[j] = True
+        return pa.RecordBatch.from_pydict({"doc_id": ids[found]})
+
+    return run
+
+
+def _common_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets share."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1  # others are in no intersection
+    place = np.cumsum(shared) - 1
+    rows, column = rows[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), SET_COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + SET_COLUMNS)))
+        holds = np.zeros((len(sets), SET_COLUMNS), np.float32)
+        holds[rows[part], column[part] - start] = 1
+        common += holds @ holds.T
+    return common.astype(np.int64)
+
+
 def _linked_sets(percent: int):
     def links(cell: pa.Table) -> pa.RecordBatch:
         ids = cell.column("doc_id").to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.int64) for s in cell.column("shingles")]
         sizes = np.array([len(s) for s in sets])
-        rows = np.repeat(np.arange(len(sets)), sizes)
-        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = holders > 1  # others are in no intersection
-        place = np.cumsum(shared) - 1
-        rows, column = rows[shared[column]], place[column[shared[column]]]
-        order = np.argsort(column, kind="stable")
-        rows, column = rows[order], column[order]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, int(shared.sum()), SET_COLUMNS):
-            part = slice(*np.searchsorted(column, (start, start + SET_COLUMNS)))
-            holds = np.zeros((len(sets), SET_COLUMNS), np.float32)
-            holds[rows[part], column[part] - start] = 1
-            common += holds @ holds.T
-        common = common.astype(np.int64)
+        common = _common_values(sets)
         a, b = stars((100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)) & meets(cell), ids)
         return pa.RecordBatch.from_pydict({"a": a, "b": b})
 
@@ -234,7 +263,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     asked = sets.join(placed.where("not settled").unionByName(some), "doc_id")
     met = compare(deal_to_cells(asked, name="pivot-cells", all_open=False, **dealt), _linked_sets(percent), "a long, b long")
     linked = linked.unionByName(work.write(met, "pivot-links"))
-    left = sets.join(_open_groups(groups, linked, work, "second"), "doc_id")
+    placed = _open_groups(groups, linked, work, "second")
+    sketched = one_each.select("doc_id", "sketch").join(placed, "doc_id")
+    likely = compare(deal_to_cells(sketched, name="sketch-cells", **dealt), _with_likely_partners(percent), "doc_id long")
+    left = sets.join(placed.join(work.write(likely.distinct(), "likely"), "doc_id", "left_semi"), "doc_id")
     others = compare(deal_to_cells(left, name="cells", **dealt), _linked_sets(percent), "a long, b long")
     components = connected_components(linked.unionByName(others), work, "links")
     work.drop("shingle-sets", "shared-values", "keys", "centres", "candidate-links", "pairs", "asked")
