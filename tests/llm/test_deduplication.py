@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyload.llm import near_dedup
-from tidyload.llm.embedding_dedup import embedding_groups
+from tidyload.llm.embedding_dedup import differing_signs, embedding_groups
 from tidyload.llm.exact_dedup import _split_collisions, drop_exact_copies, exact_groups
 from tidyload.llm.near_dedup import drop_near_copies, near_groups
 from tidyload.sources.tables import read_table
@@ -168,3 +168,15 @@ def test_values_held_by_many_documents_still_link_them(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "SHORT_LIST", 2)
     texts = varied_texts()
     assert by_id(near_groups(documents(spark, texts), 3, 85)) == expected_near(enumerate(texts, 1), 3, 85)
+
+
+def test_pairs_at_the_threshold_pass_by_their_signs_and_unrelated_ones_do_not():
+    rng = np.random.default_rng(5)
+    planes = rng.standard_normal((64, 240))
+    x, y = rng.standard_normal((2, 20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    differing = lambda z: ((x @ planes > 0) != (z @ planes > 0)).sum(axis=1)
+    allowed = differing_signs(240, 0.98)
+    assert differing(0.98 * x + np.sqrt(1 - 0.98**2) * y).max() <= allowed < differing(y).min()

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidyload.sinks.folders import Workspace
 
@@ -95,7 +96,7 @@ def stars(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = lower
 
 
-def compare(cells: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+def compare(cells: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """Run ``function`` on every cell of ``deal_to_cells`` and gather its rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,11 @@
 
 Each table hashes a vector to the signs of its products with random directions. Two vectors
 meet in a table if all signs agree; enough tables make it all but certain that a pair at
-the threshold meets somewhere. Vectors that meet are compared in double precision, and a
-pair counts only in the first table where it meets.
+the threshold meets somewhere, and it counts only in the first table where it does.
+
+Only ids and signs go into the tables. Pairs that meet there are judged by their signs in all
+tables first; vectors follow only to where a likely partner waits for them, and are compared
+there in double precision.
 """
 
 from __future__ import annotations
@@ -16,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.llm.cells import compare, deal_to_cells, meets, stars
+from tidyload.llm.cells import CELL, compare, deal_to_cells, meets, stars
 from tidyload.llm.components import connected_components
 from tidyload.sinks.folders import Workspace
 
-#: chance to miss a pair that lies exactly at the threshold
+#: chance to miss a pair that lies exactly at the threshold, in the tables and again by its signs
 MISSED = 1e-6
 SEED = 20240229
 
@@ -33,9 +36,21 @@ def table_plan(vectors: int, threshold: float) -> tuple[int, int]:
     return signs, math.ceil(math.log(MISSED) / math.log(1 - agree))
 
 
-def buckets(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
-    """Each vector once per table: bucket, table, vec_id, copies, codes (of all tables) and
-    the vector as packed doubles of length one. Unusable vectors are left out."""
+def differing_signs(signs: int, threshold: float) -> int:
+    """How many of ``signs`` signs may differ between vectors at the threshold: the Chernoff
+    bound on the chance of more is ``MISSED``."""
+    chance = math.acos(threshold) / math.pi
+    for differing in range(math.ceil(signs * chance) + 1, signs):
+        share = differing / signs
+        spread = share * math.log(share / chance) + (1 - share) * math.log((1 - share) / (1 - chance)) if chance else math.inf
+        if signs * spread >= -math.log(MISSED):
+            return differing
+    return signs
+
+
+def signed(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
+    """Each vector once: label, size, vec_id, copies, codes (its signs, four bytes per table)
+    and unit, the vector as packed doubles of length one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -53,31 +68,62 @@ def buckets(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
                 bits = (x @ planes[size] > 0).reshape(len(x), tables, signs)
                 codes = (bits << np.arange(signs)).sum(axis=2).astype(np.uint32)
                 packed, units = (pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (codes, x))
-                for table in range(tables):
-                    yield pa.RecordBatch.from_pydict({
-                        "label": part.column("label"), "size": np.full(len(x), size), "table": np.full(len(x), table),
-                        "code": codes[:, table].astype(np.int64), "vec_id": part.column("vec_id"), "copies": part.column("copies"),
-                        "codes": packed, "unit": units,
-                    })
+                yield pa.RecordBatch.from_pydict({
+                    "label": part.column("label"), "size": np.full(len(x), size), "vec_id": part.column("vec_id"),
+                    "copies": part.column("copies"), "codes": packed, "unit": units,
+                })
+
+    schema = "label long, size long, vec_id long, copies long, codes binary, unit binary"
+    return vectors.select(F.col("label").cast("long").alias("label"), "vec_id", "copies", "embedding").mapInArrow(run, schema)
+
+
+def buckets(coded: DataFrame, tables: int) -> DataFrame:
+    """The ids and signs of ``signed`` vectors once per table: bucket, table, label, vec_id, codes."""
+    dealt = coded.select("label", "size", "vec_id", "codes", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
+    code = F.substring("codes", F.col("table") * 4 + 1, F.lit(4))
+    return dealt.select(F.xxhash64("label", "size", "table", code).alias("bucket"), "table", "label", "vec_id", "codes")
+
+
+def _first_meetings(cell: pa.Table, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a cell's rows that are ``near`` and meet in its table for the first time."""
+    label, table = (cell.column(c).to_numpy() for c in ("label", "table"))
+    codes = _codes(cell)
+    a, b = np.nonzero(near & meets(cell) & (label[:, None] == label[None, :]) & (table[:, None] == table[None, :]))
+    first = np.ones(len(a), bool)
+    for earlier in range(codes.shape[1]):
+        same = codes[a, earlier] == codes[b, earlier]
+        first &= ~same | (table[a] <= earlier)
+    met = codes[a, table[a]] == codes[b, table[b]]
+    return a[first & met], b[first & met]
+
+
+def _codes(cell: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in cell.column("codes")])
+
+
+def _likely(signs: int, differing: int):
+    """Keep the rows of a cell that have a partner there with at most ``differing`` other signs."""
+
+    def rows(cell: pa.Table) -> pa.RecordBatch:
+        codes = _codes(cell)
+        ones = (codes[:, :, None] >> np.arange(signs, dtype=np.uint32) & 1).reshape(len(codes), -1).astype(np.float32) * 2 - 1
+        near = ones @ ones.T >= ones.shape[1] - 2 * differing
+        kept = np.unique(np.concatenate(_first_meetings(cell, near)))
+        return cell.take(pa.array(kept)).combine_chunks().to_batches()[0] if len(kept) else cell.to_batches()[0].slice(0, 0)
 
-    schema = "label long, size long, table long, code long, vec_id long, copies long, codes binary, unit binary"
-    dealt = vectors.select(F.col("label").cast("long").alias("label"), "vec_id", "copies", "embedding").mapInArrow(run, schema)
-    return dealt.withColumn("bucket", F.xxhash64("label", "size", "table", "code")).drop("size", "code")
+    return rows
 
 
 def _linked(threshold: float):
     def links(cell: pa.Table) -> pa.RecordBatch:
-        ids, copies, label, table = (cell.column(c).to_numpy() for c in ("vec_id", "copies", "label", "table"))
+        ids, copies = (cell.column(c).to_numpy() for c in ("vec_id", "copies"))
         units = [u.as_buffer() for u in cell.column("unit")]
-        codes = np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in cell.column("codes")])
         linked = np.zeros((len(ids), len(ids)), bool)
         for size in {u.size for u in units}:
             rows = np.flatnonzero([u.size == size for u in units])
             x = np.stack([np.frombuffer(units[i]) for i in rows])
             linked[np.ix_(rows, rows)] = x @ x.T >= threshold
-        a, b = np.nonzero(linked & meets(cell) & (label[:, None] == label[None, :]) & (table[:, None] == table[None, :]))
-        first = (codes[a] == codes[b]).argmax(axis=1) == table[a]
-        a, b = a[first], b[first]
+        a, b = _first_meetings(cell, linked)
         counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         linked[:] = False
         linked[a, b] = True
@@ -109,9 +155,12 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         known.groupBy("hash", "label", "embedding").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes"
     )
     signs, tables = table_plan(classes.count(), threshold)
-    dealt = work.write(buckets(classes.withColumnRenamed("class_id", "vec_id"), signs, tables), "buckets")
-    found = work.write(compare(deal_to_cells(dealt, "bucket", "vec_id", work, "cells"), _linked(threshold), "a long, b long, links long"), "found")
-    work.drop("buckets")
+    coded = work.write(signed(classes.withColumnRenamed("class_id", "vec_id"), signs, tables), "signed")
+    cells = deal_to_cells(buckets(coded, tables), "bucket", "vec_id", work, "cells")
+    likely = work.write(compare(cells, _likely(signs, differing_signs(signs * tables, threshold)), cells.schema), "likely")
+    fetched = likely.join(coded.select("vec_id", "copies", "unit"), "vec_id").repartition(*CELL).sortWithinPartitions(*CELL)
+    found = work.write(compare(fetched, _linked(threshold), "a long, b long, links long"), "found")
+    work.drop("signed", "likely")
     components = connected_components(found.select("a", "b"), work, "links").withColumnRenamed("node", "class_id")
     counts = found.where("links > 0").groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
     about = work.write(
