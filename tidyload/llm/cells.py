@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidyload.sinks.folders import Workspace
 
@@ -72,6 +71,21 @@ def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all cells, many cells at a time, none of them torn apart."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.concat_tables([*held, pa.Table.from_batches([batch])])
+            keys = np.column_stack([rows.column(c).to_numpy() for c in CELL])
+            others = np.flatnonzero((keys != keys[-1]).any(axis=1))
+            start = others[-1] + 1 if len(others) else 0
+            if start:
+                yield rows.slice(0, start)
+            held = [rows.slice(start)]
+    yield from held
+
+
 def meets(cell: pa.Table) -> np.ndarray:
     """Which pairs of a cell's rows belong to it: i < j, and of different blocks unless the
     cell stands for one block."""
@@ -96,7 +110,7 @@ def stars(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = lower
 
 
-def compare(cells: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+def compare(cells: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
     """Run ``function`` on every cell of ``deal_to_cells`` and gather its rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

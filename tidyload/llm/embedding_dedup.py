@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.llm.cells import CELL, compare, deal_to_cells, meets, stars
+from tidyload.llm.cells import CELL, compare, deal_to_cells, meets, stars, whole_cells
 from tidyload.llm.components import connected_components
 from tidyload.sinks.folders import Workspace
 
@@ -84,46 +84,59 @@ def buckets(coded: DataFrame, tables: int) -> DataFrame:
     return dealt.select(F.xxhash64("label", "size", "table", code).alias("bucket"), "table", "label", "vec_id", "codes")
 
 
-def _first_meetings(cell: pa.Table, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a cell's rows that are ``near`` and meet in its table for the first time."""
-    label, table = (cell.column(c).to_numpy() for c in ("label", "table"))
-    codes = _codes(cell)
-    a, b = np.nonzero(near & meets(cell) & (label[:, None] == label[None, :]) & (table[:, None] == table[None, :]))
-    first = np.ones(len(a), bool)
-    for earlier in range(codes.shape[1]):
-        same = codes[a, earlier] == codes[b, earlier]
-        first &= ~same | (table[a] <= earlier)
-    met = codes[a, table[a]] == codes[b, table[b]]
-    return a[first & met], b[first & met]
+def _codes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint32).reshape(rows.num_rows, -1)
 
 
-def _codes(cell: pa.Table) -> np.ndarray:
-    return np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in cell.column("codes")])
+def _meet_first(differ: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which pairs, by the signs that ``differ`` in each table, agree in ``table`` and in none before."""
+    same = differ == 0
+    return same[np.arange(len(same)), table] & (same.argmax(axis=1) == table)
 
 
-def _likely(signs: int, differing: int):
-    """Keep the rows of a cell that have a partner there with at most ``differing`` other signs."""
+def _likely(differing: int):
+    """Keep the rows that have a partner in their cell with at most ``differing`` other signs.
 
-    def rows(cell: pa.Table) -> pa.RecordBatch:
-        codes = _codes(cell)
-        ones = (codes[:, :, None] >> np.arange(signs, dtype=np.uint32) & 1).reshape(len(codes), -1).astype(np.float32) * 2 - 1
-        near = ones @ ones.T >= ones.shape[1] - 2 * differing
-        kept = np.unique(np.concatenate(_first_meetings(cell, near)))
-        return cell.take(pa.array(kept)).combine_chunks().to_batches()[0] if len(kept) else cell.to_batches()[0].slice(0, 0)
+    Most cells hold a few rows, so all cells of a batch are searched together: each row is
+    compared with the next one of its cell, then with the one after it, and so on.
+    """
 
-    return rows
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_cells(batches):
+            codes = _codes(rows)
+            label, table, block = (rows.column(c).to_numpy() for c in ("label", "table", "block"))
+            cell = np.column_stack([rows.column(c).to_numpy() for c in CELL])
+            last = np.append(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)), len(cell) - 1)
+            end = np.repeat(last, np.diff(last, prepend=-1))
+            one_block = cell[:, 1] == cell[:, 2]
+            kept = np.zeros(len(cell), bool)
+            a, distance = np.arange(len(cell)), 1
+            while len(a := a[a + distance <= end[a]]):
+                b = a + distance
+                met = (one_block[a] | (block[a] != block[b])) & (label[a] == label[b]) & (table[a] == table[b])
+                x, y = a[met], b[met]
+                differ = codes[x] ^ codes[y]
+                near = (np.bitwise_count(differ).sum(axis=1) <= differing) & _meet_first(differ, table[x])
+                kept[x[near]] = kept[y[near]] = True
+                distance += 1
+            yield from rows.filter(pa.array(kept)).to_batches()
+
+    return run
 
 
 def _linked(threshold: float):
     def links(cell: pa.Table) -> pa.RecordBatch:
-        ids, copies = (cell.column(c).to_numpy() for c in ("vec_id", "copies"))
+        ids, copies, label, table = (cell.column(c).to_numpy() for c in ("vec_id", "copies", "label", "table"))
+        codes = _codes(cell)
         units = [u.as_buffer() for u in cell.column("unit")]
         linked = np.zeros((len(ids), len(ids)), bool)
         for size in {u.size for u in units}:
             rows = np.flatnonzero([u.size == size for u in units])
             x = np.stack([np.frombuffer(units[i]) for i in rows])
             linked[np.ix_(rows, rows)] = x @ x.T >= threshold
-        a, b = _first_meetings(cell, linked)
+        a, b = np.nonzero(linked & meets(cell) & (label[:, None] == label[None, :]) & (table[:, None] == table[None, :]))
+        first = _meet_first(codes[a] ^ codes[b], table[a])
+        a, b = a[first], b[first]
         counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         linked[:] = False
         linked[a, b] = True
@@ -157,7 +170,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     signs, tables = table_plan(classes.count(), threshold)
     coded = work.write(signed(classes.withColumnRenamed("class_id", "vec_id"), signs, tables), "signed")
     cells = deal_to_cells(buckets(coded, tables), "bucket", "vec_id", work, "cells")
-    likely = work.write(compare(cells, _likely(signs, differing_signs(signs * tables, threshold)), cells.schema), "likely")
+    likely = work.write(cells.mapInArrow(_likely(differing_signs(signs * tables, threshold)), cells.schema), "likely")
     fetched = likely.join(coded.select("vec_id", "copies", "unit"), "vec_id").repartition(*CELL).sortWithinPartitions(*CELL)
     found = work.write(compare(fetched, _linked(threshold), "a long, b long, links long"), "found")
     work.drop("signed", "likely")
