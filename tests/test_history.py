@@ -99,3 +99,12 @@ def test_summary_cube_by_hand(spark):
         (january, None, None): (1, 2, 2), (later, None, None): (1, 0, 1), (None, 7, None): (1, 1, 1), (None, 8, None): (1, 1, 2),
         (None, None, "new"): (1, 1, 2), (None, None, "returning"): (1, 1, 1), (None, None, None): (2, 2, 2),
     }
+
+
+def test_the_summary_cube_does_not_multiply_the_appointments(spark, capsys):
+    rows = spark.sql("select 1L booking_id, 34L patient_id, 7 doctor_id, date'2025-10-21' booking_date, 'confirmed' status")
+    cube = appointment_summary_cube(rows)
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert cube.count() == 8
+    assert appointment_summary_cube(rows.limit(0)).count() == 0

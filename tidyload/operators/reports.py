@@ -8,13 +8,16 @@ concentrates them in one task, and the join only sees one row per doctor.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.ordering import sequence_within
 from tidyload.operators.ordering import top_k as _top_k
+from tidyload.sinks.folders import materialize
 
 
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:
@@ -215,6 +218,9 @@ def patient_appointment_history(appts: DataFrame) -> DataFrame:
     )
 
 
+CUBE_KEYS = ("month", "doctor_id", "patient_segment")
+
+
 def appointment_summary_cube(appts: DataFrame) -> DataFrame:
     """Confirmed and cancelled appointments and different patients, by month, doctor and
     patient segment, with every subtotal; null in a column means all its values together.
@@ -222,6 +228,8 @@ def appointment_summary_cube(appts: DataFrame) -> DataFrame:
     A patient's first appointment (earliest day, then lowest booking id) is of the segment
     'new', all later ones are 'returning'. The first ones are found by an aggregate and
     matched back by booking id, so a patient with very many appointments is never gathered.
+    Each level is counted on its own: counting different patients on all levels at once would
+    hold every row eight times over.
     """
     first = appts.groupBy("patient_id").agg(F.min("booking_date").alias("booking_date"))
     first = (
@@ -232,8 +240,24 @@ def appointment_summary_cube(appts: DataFrame) -> DataFrame:
         F.trunc("booking_date", "month").alias("month"), "doctor_id", F.coalesce("patient_segment", F.lit("returning")).alias("patient_segment"),
         "patient_id", "status",
     )
-    return segmented.cube("month", "doctor_id", "patient_segment").agg(
-        F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
-        F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
-        F.count_distinct("patient_id").alias("patients"),
+    visits = materialize(
+        segmented.groupBy(*CUBE_KEYS, "patient_id").agg(
+            F.count_if(F.col("status") == "confirmed").alias("confirmed_appointments"),
+            F.count_if(F.col("status") == "cancelled").alias("cancelled_appointments"),
+        ),
+        "cube-visits",
     )
+    subtotals = [_subtotal(visits, kept) for n in range(len(CUBE_KEYS) + 1) for kept in combinations(CUBE_KEYS, n)]
+    return reduce(DataFrame.unionByName, subtotals)
+
+
+def _subtotal(visits: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One level of the cube: ``visits`` (a row per combination and patient) by the ``kept`` keys.
+
+    With the rows dealt out by patient, a patient's rows meet in one task and count as one
+    patient there; only totals are shuffled after that.
+    """
+    sums = [F.sum(c).alias(c) for c in ("confirmed_appointments", "cancelled_appointments")]
+    per_patient = visits.repartition("patient_id").groupBy(*kept, "patient_id").agg(*sums)
+    every = {c: F.lit(None).cast(visits.schema[c].dataType) for c in CUBE_KEYS if c not in kept}
+    return per_patient.withColumns(every).groupBy(*CUBE_KEYS).agg(*sums, F.count(F.lit(1)).alias("patients"))
