@@ -4,6 +4,7 @@ the test tables."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -144,3 +145,10 @@ def test_one_booking_spread_over_partitions(spark):
     assert (audit["rows"], audit["valid_rows"], audit["kept_rows"]) == (2150, 2150, 51)
     survivor = [r for r in clean if r["booking_id"] == 1][0]
     assert survivor["patient_id"] == 0  # earliest day 10, first in sheet order among its copies
+
+
+def test_parsing_a_sheet_is_compiled(spark, tables, capsys):
+    """The JVM interprets generated methods of more than 8,000 bytes instead of compiling them."""
+    appt.parse_bookings(spark.read.parquet(f"{tables}/booking_sheet.parquet")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
