@@ -90,6 +90,22 @@ def test_strip_removes_every_unicode_space(spark):
     assert got == text.strip() == "a b"
 
 
+def test_strip_looks_at_both_ends_of_a_value(spark):
+    texts = ["", "a", "~", "!", "\x7f", " a", "a\u3000", "\u00a0", "ñ", "a ñ\x85", "ñ a", "\x1fb", "b\x1f", "\x01 a", "\U0001f600 ", None]
+    got = spark.createDataFrame([(t,) for t in texts], "s string").select(strip_text("s")).collect()
+    assert [r[0] for r in got] == [t if t is None else t.strip() for t in texts]
+
+
+def test_values_without_outer_spaces_are_not_searched_for_them(spark):
+    plan = spark.range(1).select(F.col("id").cast("string").alias("s")).select(strip_text("s"))
+    assert "CASE WHEN" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_status_is_lowercased_once_per_status(spark):
+    plan = spark.createDataFrame([("x",)], "s string").select(map_vocabulary("s", strip=False).alias("status"))
+    assert plan._jdf.queryExecution().analyzed().toString().count("lower(") == 2
+
+
 def test_coerce_integer_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in INTEGER_TEXTS], "s string")
     got = [r[1] for r in df.select("s", coerce_integer("s")).collect()]
