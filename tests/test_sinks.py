@@ -38,6 +38,16 @@ def test_csv_snapshot_round_trip(spark, scratch):
     assert [(int(a), b, c) for a, b, c in parsed] == rows
 
 
+def test_lines_are_numbered_without_sorting_them_again(spark, scratch):
+    path = f"{scratch}/numbers"
+    write_csv_snapshot(spark.range(100).repartition(5), path, ["id"])
+    lines = read_csv_lines(spark, path, ["id"])
+    assert "rangepartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    layout = spark.read.parquet(*lines.inputFiles())
+    assert "_file" in layout.columns and "_mid" not in layout.columns
+    assert {(r["line"], int(r["id"])) for r in lines.collect()} == {(i + 1, i) for i in range(100)}
+
+
 def _store(spark, scratch):
     return TableStore(spark, f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/warehouse")
 

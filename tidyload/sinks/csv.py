@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyload.operators.ordering import with_positions
+from tidyload.sinks.folders import materialize
 
 # Quotes are doubled (not backslash-escaped), values keep their white space, empty text
 # is written empty and dates as yyyy-MM-dd.
@@ -44,11 +44,18 @@ def write_csv_snapshot(df: DataFrame, path: str, order_by: Sequence[Column | str
 
 
 def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The data lines of a snapshot as text, numbered from 1 in file order (parts in order)."""
+    """The data lines of a snapshot as text, numbered from 1 in file order (parts in order).
+
+    One task reads a part from its first line to its last, so the lines of a part have
+    consecutive tags. The sizes of the parts before it make these line numbers; the lines
+    themselves are not sorted again.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    tagged = raw.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_seq")
+    tagged = materialize(
+        raw.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_seq")), "csv-lines"
     )
-    numbered = with_positions(tagged, ["_file", "_seq"], "line")
-    return numbered.select("line", *columns)
+    parts = tagged.groupBy("_file").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = parts.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return tagged.join(F.broadcast(shifts), "_file").select((F.col("_seq") + F.col("_shift")).alias("line"), *columns)
