@@ -16,3 +16,9 @@ def test_fates_of_rows_need_no_other_values(spark):
     result = appt.rejected_bookings(spark.createDataFrame(ROWS, BOOKINGS))
     assert not _written(spark, result, "judged-bookings") & {"patient_id", "doctor_id", "status"}
     assert {tuple(r) for r in result.collect()} == {("a", 2, "1", "duplicate"), ("b", 1, "2", "bad_booking_date")}
+
+
+def test_file_audit_needs_no_raw_ids(spark):
+    result = appt.file_ingest_audit(spark.createDataFrame(ROWS, BOOKINGS))
+    assert not _written(spark, result, "judged-bookings") & {"patient_id", "doctor_id", "status", "raw_booking_id"}
+    assert {tuple(r) for r in result.collect()} == {("a", 2, 0, 2, 1), ("b", 1, 0, 0, 0)}
