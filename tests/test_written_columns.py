@@ -1,5 +1,6 @@
 """Tables that jobs write for their own use hold only what later steps read."""
 
+from tidyload import jobs
 from tidyload.plans import appointments as appt
 
 BOOKINGS = "_src_file string, _src_row long, booking_id string, patient_id string, doctor_id string, booking_date string, status string"
@@ -22,3 +23,13 @@ def test_file_audit_needs_no_raw_ids(spark):
     result = appt.file_ingest_audit(spark.createDataFrame(ROWS, BOOKINGS))
     assert not _written(spark, result, "judged-bookings") & {"patient_id", "doctor_id", "status", "raw_booking_id"}
     assert {tuple(r) for r in result.collect()} == {("a", 2, 0, 2, 1), ("b", 1, 0, 0, 0)}
+
+
+def test_run_metrics_keep_doctors_alone(spark, scratch):
+    spark.createDataFrame(ROWS, BOOKINGS).write.parquet(f"{scratch}/booking_sheet.parquet")
+    spark.createDataFrame([("d", 1, "8", "B", "x")], DOCTORS).write.parquet(f"{scratch}/doctor_sheet.parquet")
+    result = jobs.run_metrics(spark, scratch)
+    assert _written(spark, result, "run-metrics") == {"doctor_id"}
+    assert dict(map(tuple, result.collect())) == {
+        "raw_appointments": 3, "raw_doctors": 1, "clean_appointments": 1, "clean_doctors": 2, "placeholder_doctors": 1,
+    }
