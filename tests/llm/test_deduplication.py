@@ -14,6 +14,7 @@ from tidyload.llm import near_dedup
 from tidyload.llm.embedding_dedup import differing_signs, embedding_groups
 from tidyload.llm.exact_dedup import _split_collisions, drop_exact_copies, exact_groups
 from tidyload.llm.near_dedup import drop_near_copies, near_groups
+from tidyload.sinks.folders import Workspace
 from tidyload.sources.tables import read_table
 
 DOCS = "doc_id long, text string, digest string, n_shingles int, component string"
@@ -164,12 +165,37 @@ def test_embedding_groups_equal_all_pairs(spark):
     assert embedding_groups(table.limit(0)).collect() == []
 
 
-def test_values_held_by_many_documents_still_link_them(spark, monkeypatch):
+@pytest.mark.parametrize("listed", [2, 64])
+def test_values_held_by_many_documents_still_link_them(spark, monkeypatch, listed):
     monkeypatch.setattr(near_dedup, "SHORT_LIST", 2)
+    monkeypatch.setattr(near_dedup, "LISTED", listed)
     texts = varied_texts()
     assert by_id(near_groups(documents(spark, texts), 3, 85)) == expected_near(enumerate(texts, 1), 3, 85)
 
 
+def test_rarest_shingles_find_similar_sets_without_comparing_a_whole_group(spark, monkeypatch):
+    """Sets made up for the test: they share a common part, and some have a near copy."""
+    monkeypatch.setattr(near_dedup, "LISTED", 8)
+    rng = np.random.default_rng(5)
+    common = rng.integers(-(2**62), 2**62, 70)
+    sets = {i: np.unique(np.concatenate([common, rng.integers(-(2**62), 2**62, 30)])) for i in range(200)}
+    sets |= {200 + i: np.unique(np.concatenate([sets[i][:95], rng.integers(-(2**62), 2**62, 5)])) for i in range(40)}
+    sets |= {240 + i: np.unique(np.concatenate([common, rng.integers(-(2**62), 2**62, 3)])) for i in range(20)}
+    rows = [(i, i % 3 == 0, bytearray(s.tobytes())) for i, s in sets.items()]
+    work = Workspace(spark, "rarest-test")
+    rarest = near_dedup._rarest_shingles(spark.createDataFrame(rows, "doc_id long, settled boolean, shingles binary"), 85, work)
+    pairs, crowded = near_dedup._pairs_by_rarest(rarest, 85, work)
+    found = {frozenset(r) for r in pairs.collect()}
+    crowded = {r.doc_id for r in crowded.collect()}
+    for a in sets:
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if (a % 3 or b % 3) and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                assert frozenset((a, b)) in found or {a, b} <= crowded
+    assert len(found) < 400
+    assert crowded <= set(range(240, 260))
+
+
 def test_pairs_at_the_threshold_pass_by_their_signs_and_unrelated_ones_do_not():
     rng = np.random.default_rng(5)
     planes = rng.standard_normal((64, 240))

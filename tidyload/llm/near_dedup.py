@@ -10,9 +10,11 @@ One hash function orders all word shingles; a document's sketch is its k smalles
    that both hold. Pairs far below the threshold are dropped, the others are compared by
    their full sets.
 4. Pairs around a centre may still be missing. Of a group of documents joined through centres,
-   most are in one component by now. The others are compared with a few members of it. Those
-   still outside meet the whole group in cells of bounded size: first by their sketches, then,
-   where the estimate leaves a chance, by their full sets.
+   most are in one component by now. The others are compared with a few members of it. For
+   those still outside, similar sets must share one of their rarest shingles: these pair the
+   documents. Where even the rarest shingles are in many documents, the documents meet in cells
+   of bounded size: first by their sketches, then, where the estimate leaves a chance, by their
+   full sets.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ MARGIN = 0.36
 PIVOTS = 64
 #: sets of one block in the comparison of whole groups
 SET_BLOCK = 512
+#: documents with one of their rarest shingles in common that are compared in pairs
+LISTED = 64
 
 
 def shingle_sets(hashes: SubstringHashes, data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -234,6 +238,45 @@ def _open_groups(groups: DataFrame, linked: DataFrame, work: Workspace, name: st
     return work.write(labelled.join(parts.where("parts > 1"), "candidates").select("doc_id", "candidates", settled), f"{name}-open")
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle."""
+    for batch in batches:
+        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+        if sets:
+            sizes = np.array([len(s) for s in sets])
+            rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(rows), "settled": batch.column("settled").take(rows),
+                "size": np.repeat(sizes, sizes), "value": np.concatenate(sets),
+            })
+
+
+def _rarest_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """doc_id, settled, size and value: of each set the rarest shingles, so many that two similar
+    sets share one of them. Shingles of a single set are left out."""
+    single = work.write(sets.select("doc_id", "settled", "shingles").mapInArrow(_single_shingles, "doc_id long, settled boolean, size long, value long"), "single-shingles")
+    shared = single.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = single.join(shared, "value").groupBy("doc_id", "settled", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("held"))
+    # a similar set lacks at most this many of the set's shingles; those of no other set count first
+    lacking = F.floor(F.col("size") * (100 - percent) / 100)
+    rarest = F.slice("held", 1, F.greatest(F.lit(0), lacking + 1 - (F.col("size") - F.size("held"))).cast("int"))
+    return work.write(held.select("doc_id", "settled", "size", F.explode(rarest["value"]).alias("value")), "rarest-shingles")
+
+
+def _pairs_by_rarest(rarest: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """(a, b) pairs of documents that share one of their rarest shingles, unless it is one of
+    many documents, and the documents (doc_id) that have such a crowded one."""
+    lists = rarest.groupBy("value").agg(F.count(F.lit(1)).alias("holders"), F.count_if(~F.col("settled")).alias("open"))
+    lists = work.write(lists.where("open > 0 and holders > 1"), "rarest-lists")
+    short = rarest.join(lists.where(F.col("holders") <= LISTED).select("value"), "value")
+    a = short.where("not settled").select("value", F.col("doc_id").alias("a"), F.col("size").alias("a_size"))
+    b = short.select("value", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("settled").alias("b_settled"))
+    near = (F.col("a_size") * 100 >= F.col("b_size") * percent) & (F.col("b_size") * 100 >= F.col("a_size") * percent)
+    pairs = a.join(b, "value").where(near & (F.col("b_settled") | (F.col("a") < F.col("b")))).select("a", "b").distinct()
+    crowded = rarest.join(lists.where(F.col("holders") > LISTED).select("value"), "value").select("doc_id").distinct()
+    return work.write(pairs, "rarest-pairs"), work.write(crowded, "crowded")
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -255,7 +298,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(groups.select("doc_id")).distinct()
     sets = work.write(full_sets(join_counted(docs.select("doc_id", "text"), work.write(asked, "asked"), "doc_id"), words), "shingle-sets")
     of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    linked = work.write(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar(percent), "a long, b long"), "linked-pairs")
+    confirmed = lambda pairs: pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar(percent), "a long, b long")
+    linked = work.write(confirmed(pairs), "linked-pairs")
     dealt = {"group": "candidates", "key": "doc_id", "work": work, "settled": F.col("settled"), "block_rows": SET_BLOCK}
     placed = _open_groups(groups, linked, work, "first")
     by_chance = Window.partitionBy("candidates", "settled").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -264,11 +308,16 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     met = compare(deal_to_cells(asked, name="pivot-cells", all_open=False, **dealt), _linked_sets(percent), "a long, b long")
     linked = linked.unionByName(work.write(met, "pivot-links"))
     placed = _open_groups(groups, linked, work, "second")
+    listed, crowded = _pairs_by_rarest(_rarest_shingles(sets.join(placed, "doc_id"), percent, work), percent, work)
+    likely = likely_pairs(listed.withColumn("central", F.lit(False)), one_each, percent)
+    linked = linked.unionByName(work.write(confirmed(work.write(likely, "likely-pairs")), "rarest-links"))
+    placed = placed.join(crowded, "doc_id", "left_semi")
     sketched = one_each.select("doc_id", "sketch").join(placed, "doc_id")
     likely = compare(deal_to_cells(sketched, name="sketch-cells", **dealt), _with_likely_partners(percent), "doc_id long")
     left = sets.join(placed.join(work.write(likely.distinct(), "likely"), "doc_id", "left_semi"), "doc_id")
     others = compare(deal_to_cells(left, name="cells", **dealt), _linked_sets(percent), "a long, b long")
     components = connected_components(linked.unionByName(others), work, "links")
+    work.drop("single-shingles", "rarest-shingles", "rarest-lists", "rarest-pairs", "likely-pairs")
     work.drop("shingle-sets", "shared-values", "keys", "centres", "candidate-links", "pairs", "asked")
     named = found.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     named = named.withColumn("class_id", F.coalesce("class_id", "doc_id"))
