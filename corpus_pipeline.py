@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyload.llm import exact_dedup, language, near_dedup, packing, repeats
+from tidyload.llm import exact_dedup, language, near_dedup, packing, repeats, shared_passages
 from tidyload.llm.jobs import tokenizer_file
-from tidyload.sinks.folders import Workspace
+from tidyload.sinks.folders import Workspace, materialize
 from tidyload.sources.tables import read_table
 
 
@@ -31,8 +31,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages out of the texts that occur elsewhere too."""
-    return repeats.without_repeats(docs)
+    """Cut passages out of the texts that occur elsewhere too: long strings, whatever their
+    words, then passages of 50 words, which may be shorter and stay in the first document."""
+    return shared_passages.without_shared_passages(materialize(repeats.without_repeats(docs), "long-repeats"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

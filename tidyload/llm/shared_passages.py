@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.llm.arrays import SubstringHashes, mix, text_slices, word_bounds
-from tidyload.llm.joins import join_counted
+from tidyload.llm.joins import join_counted, with_texts_left
 from tidyload.llm.repeats import merged_spans
 from tidyload.sinks.folders import Workspace
 
@@ -261,3 +261,10 @@ def remove_shared_passages(docs: DataFrame, width: int = 50) -> DataFrame:
 
     with_spans = join_counted(docs.select("doc_id", "text"), spans, "doc_id", "left", "size(spans)")
     return with_spans.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
+
+
+def without_shared_passages(docs: DataFrame, width: int = 50) -> DataFrame:
+    """``docs`` without the passages that documents with smaller ids have too. Texts that lose
+    one have single spaces between their words; n_chars, if there, is counted anew."""
+    changed = remove_shared_passages(docs, width).where("n_removed > 0")
+    return with_texts_left(docs, changed.select("doc_id", F.col("kept").cast("string").alias("_left")))
