@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+import weakref
 from hashlib import sha256
 
 import numpy as np
@@ -15,7 +17,8 @@ from tokenizers import Tokenizer
 from tidyload.llm.chat import canonical_records, canonical_turns, chat_digests, format_chats, read_back
 from tidyload.llm.language import drop_undetermined, fit, languages_held_out, predict, sample_shares
 from tidyload.llm.licenses import PHRASES, license_scan
-from tidyload.llm.sentence_pieces import differences, encode_documents
+from tidyload.llm.pretokens import PieceIds
+from tidyload.llm.sentence_pieces import Encoder, differences, encode_documents
 from tidyload.llm.token_counts import token_counts
 from tidyload.sources.tables import read_table
 
@@ -176,3 +179,21 @@ def test_layouts_are_told_apart_by_their_fields(spark):
     assert len(found) == 7
     with pytest.raises(ValueError, match="no chat layout"):
         canonical_turns(spark.createDataFrame([(1, 2)], "a int, b int"))
+
+
+@pytest.mark.parametrize("kind", ["ids", "encoder"])
+def test_what_a_task_knows_about_pieces_is_free_when_it_ends(kind):
+    if kind == "ids":
+        known = PieceIds(lambda texts: (np.arange(len(texts)), np.ones(len(texts), np.int64)))
+        known.of(np.frombuffer("a b".encode("utf-32-le"), np.uint32), np.array([0, 1]), np.array([1, 3]))
+    else:
+        with open(PIECES, "rb") as file:
+            known = Encoder(file.read())
+        known.encode(["a b"])
+    alive = weakref.ref(known)
+    gc.disable()
+    try:
+        del known
+        assert alive() is None
+    finally:
+        gc.enable()

@@ -8,7 +8,7 @@ the task are encoded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -90,11 +90,11 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray, keep_spaces: bool) -> n
 
 
 class PieceMemory:
-    """What a task knows about distinct pieces: one integer each from ``describe``, kept in
-    arrays sorted by the pieces' hashes."""
+    """What a task knows about distinct pieces: one integer each, kept in arrays sorted by the
+    pieces' hashes."""
 
-    def __init__(self, describe: Callable[[list[str]], Sequence[int]]):
-        self._describe, self._hashes = describe, SubstringHashes(0x110000)
+    def __init__(self):
+        self._hashes = SubstringHashes(0x110000)
         self.forget()
 
     def __len__(self) -> int:
@@ -103,8 +103,8 @@ class PieceMemory:
     def forget(self) -> None:
         self._known, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def of(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The integer of each piece."""
+    def of(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, describe: Callable[[list[str]], Iterable[int]]) -> np.ndarray:
+        """The integer of each piece, from ``describe`` for pieces not met before."""
         self._hashes.load(codes)
         distinct, first, which = np.unique(self._hashes.of(starts, ends), return_index=True, return_inverse=True)
         if len(self) > REMEMBERED:
@@ -114,7 +114,7 @@ class PieceMemory:
         if len(new):
             whole = codes.tobytes().decode("utf-32-le")
             texts = [whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            numbers = np.fromiter(self._describe(texts), np.int64, len(texts))
+            numbers = np.fromiter(describe(texts), np.int64, len(texts))
             self._known = np.insert(self._known, at[new], distinct[new])
             self._numbers = np.insert(self._numbers, at[new], numbers)
             at = np.searchsorted(self._known, distinct)
@@ -171,11 +171,14 @@ def encode_words(model: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.nda
 
 class PieceIds:
     """Token ids of pieces, by ``encode`` for pieces not met before in the task: it gives
-    the ids of all its pieces joined, and how many each piece has."""
+    the ids of all its pieces joined, and how many each piece has.
+
+    The memory holds no reference back, so that all of it is free as soon as the task ends:
+    a worker process goes on to other tasks, long before Python looks for cycles."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode, self._slots = encode, 0
-        self._memory = PieceMemory(self._store)
+        self._memory = PieceMemory()
 
     def _store(self, texts: list[str]) -> range:
         ids, lengths = self._encode(texts)
@@ -190,7 +193,7 @@ class PieceIds:
         """The ids of all pieces joined, and the pieces' offsets in them."""
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(1, np.int64)
-        slots = self._memory.of(codes, starts, ends)
+        slots = self._memory.of(codes, starts, ends, self._store)
         return take_runs(self._flat, self._at, slots)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +152,7 @@ class Encoder:
         self.model, self._tokenizer = _rebuilt(data)
         self._normalise = self.model.normaliser().normalize_str
         self._words = self.model.splits_at_marks()
-        self._ids = PieceIds(lambda texts: encode_pieces(self._tokenizer, texts))
+        self._ids = PieceIds(partial(encode_pieces, self._tokenizer))
         self._bytes, self._at = self.model.token_bytes()
 
     def normalise(self, text: str) -> str:

@@ -156,7 +156,7 @@ class ChunkAlignments:
     ``pairs`` with how many ``times`` each occurs, of chunk i from ``at[i]`` on."""
 
     def __init__(self, vocabularies: Vocabularies):
-        self._vocabularies, self._memory = vocabularies, PieceMemory(self._describe)
+        self._vocabularies, self._memory = vocabularies, PieceMemory()
         self._clear()
 
     def _clear(self) -> None:
@@ -215,7 +215,7 @@ class ChunkAlignments:
         """The number of each chunk, which the attributes are indexed by."""
         if self._held > REMEMBERED_TEXT or len(self._memory) > REMEMBERED_CHUNKS:
             self._memory.forget()
-        found = self._memory.of(codes, starts, ends)
+        found = self._memory.of(codes, starts, ends, self._describe)
         self.numbers, self.pairs, self.times, self.at = (x.rows for x in (self._numbers, self._pairs, self._times, self._at))
         return found
 

@@ -88,7 +88,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = MergeCounter(shared.value, word_end)
-        memory = PieceMemory(lambda pieces: map(counter.count, pieces))
+        memory = PieceMemory()
         for batch in batches:
             for rows, _, offsets in text_slices(batch, "text"):
                 texts = batch.column("text")[rows].fill_null("").to_pylist()
@@ -101,7 +101,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
                 tokens = np.bincount(owner[special >= 0], minlength=len(texts))
                 if len(starts):
                     of = owner[np.searchsorted(at, starts, "right") - 1]
-                    tokens = tokens + np.bincount(of, memory.of(codes, starts, ends), len(texts)).astype(np.int64)
+                    tokens = tokens + np.bincount(of, memory.of(codes, starts, ends, lambda pieces: map(counter.count, pieces)), len(texts)).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[rows], "n_bytes": np.diff(offsets), "n_tokens": tokens,
                 })
